@@ -14,10 +14,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 STAGED, VERSIONS, MANIFEST, QUARANTINE, CHECKPOINT = "staged", "versions", "manifest", "quarantine", "checkpoint"
 
 
+def _with_epoch(schema: StructType) -> StructType:
+    """A copy of ``schema`` with the epoch partition column appended."""
+    return StructType([f for f in schema.fields if f.name != "epoch"] + [StructField("epoch", LongType())])
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -46,8 +52,7 @@ def staged_lines(spark: SparkSession, folder: str, schema, up_to_epoch: int | No
     path = f"{folder}/{STAGED}"
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    full = schema.add("epoch", "long")
-    df = spark.read.schema(full).parquet(path)
+    df = spark.read.schema(_with_epoch(schema)).parquet(path)
     if up_to_epoch is not None:
         df = df.where(F.col("epoch") <= up_to_epoch)
     return df.drop("epoch")
@@ -87,7 +92,7 @@ def current_rows(spark: SparkSession, folder: str, schema) -> DataFrame:
         return spark.createDataFrame([], schema)
     manifest = spark.read.parquet(f"{folder}/{MANIFEST}")
     latest = manifest.groupBy("file_name").agg(F.max("epoch").alias("epoch"))
-    versions = spark.read.schema(schema.add("epoch", "long")).parquet(f"{folder}/{VERSIONS}")
+    versions = spark.read.schema(_with_epoch(schema)).parquet(f"{folder}/{VERSIONS}")
     return versions.join(latest, ["file_name", "epoch"], "left_semi").drop("epoch")
 
 
