@@ -24,8 +24,12 @@ class DuplicateIdError(ValueError):
 
 
 def untag_value(field: Column) -> Column:
-    """The text after a field's first colon; '' when it has no colon; null stays null."""
-    return F.regexp_replace(field, r"^[^:]*:?", "")
+    """The text after a field's first colon; '' when it has no colon; null stays null.
+
+    ``instr`` is 0 without a colon, so the substring starts past the end and is ''.
+    """
+    start = F.when(F.instr(field, ":") > 0, F.instr(field, ":") + F.lit(1)).otherwise(F.length(field) + F.lit(1))
+    return F.substring(field, start, F.lit(2**31 - 1))
 
 
 def field_key(field: Column) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.delimited import is_well_quoted, split_fields, unquote
+from quire.functions.delimited import split_fields, unquote
 from quire.operators.ordering import position_within
 from quire.schema import CATALOGUE_FIELDS
 
@@ -25,19 +25,22 @@ class NoDumpFilesError(FileNotFoundError):
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (empty, malformed or record) and the raw ``fields`` of each line.
 
-    A line is empty when it is ''. It is malformed when a field opens with a
-    double quote that is never closed. Every other line is a record; its fields
-    are split at tabs outside quotes, with quotes still on.
+    A line is empty when it is ''. Its fields are split at tabs outside quotes in
+    one regex pass; when a quoted field is never closed the split skips text, so
+    a line is well-formed exactly when its fields joined by tabs give the line
+    back. Fields keep their quotes here.
     """
     line = F.col("line")
+    fields = split_fields(line, "\t")
+    staged = lines.withColumn("_fields", fields)
     status = (
         F.when(line == "", F.lit(EMPTY))
-        .when(~is_well_quoted(line, "\t"), F.lit(MALFORMED))
+        .when(line.contains('"') & (F.array_join(F.col("_fields"), "\t") != line), F.lit(MALFORMED))
         .otherwise(F.lit(RECORD))
     )
-    return lines.withColumn("status", status).withColumn(
-        "fields", F.when(F.col("status") == RECORD, split_fields(line, "\t"))
-    )
+    return staged.withColumn("status", status).withColumn(
+        "fields", F.when(F.col("status") == RECORD, F.col("_fields"))
+    ).drop("_fields")
 
 
 def tagged_records(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
