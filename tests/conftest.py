@@ -11,10 +11,8 @@ from quire.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("quire-tests", cores="*", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="quire-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quire-tests-"))
     yield session
 
 
