@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.delimited import split_fields, unquote
-from quire.operators.ordering import prefix_sum, prefix_sums
+from quire.operators.ordering import DEFAULT_BUCKET_BITS, prefix_sum, prefix_sums
 from quire.schema import REGISTER_CREATOR_HEADER, REGISTER_HEADERS, REGISTER_RAW_COLUMNS
 
 DELIVERY = ["file_name", "delivered_at"]
+# Lines per bucket of the running quote and record counts, as a power of two.
+LINE_BUCKET_BITS = DEFAULT_BUCKET_BITS
 BOM = "﻿"
 
 
@@ -43,13 +45,17 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """
     cleaned = clean_physical_lines(lines)
     quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    with_quotes = prefix_sum(cleaned, DELIVERY, ["line_no"], quotes.cast("long"), "_quotes_before", inclusive=False)
+    with_quotes = prefix_sum(
+        cleaned, DELIVERY, ["line_no"], quotes.cast("long"), "_quotes_before",
+        inclusive=False, bucket_bits=LINE_BUCKET_BITS,
+    )
     starts = F.pmod(F.col("_quotes_before"), F.lit(2)) == 0
     flagged = with_quotes.withColumn("_start", starts.cast("long")).withColumn(
         "_data_start", (starts & (F.col("line") != "") & (F.col("line_no") > 0)).cast("long")
     )
     numbered = prefix_sums(
-        flagged, DELIVERY, ["line_no"], {"record_no": F.col("_start"), "_data_count": F.col("_data_start")}
+        flagged, DELIVERY, ["line_no"], {"record_no": F.col("_start"), "_data_count": F.col("_data_start")},
+        bucket_bits=LINE_BUCKET_BITS,
     )
     grouped = numbered.groupBy(*DELIVERY, "record_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),

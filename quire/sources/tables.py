@@ -24,8 +24,13 @@ def spread_small_scan(df: DataFrame, keys: list[str]) -> DataFrame:
     then parse every line alone. Large inputs are read as many splits and pass
     through untouched, so this adds no shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without an RDD view (Spark Connect) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores, *keys)
     return df
 
