@@ -35,17 +35,14 @@ def _writer(df: DataFrame, sep: str):
     return w.options(**_TEXT_OPTIONS).option("sep", sep)
 
 
-def export_path(folder: str, name: str) -> str:
-    """Directory that holds the export called ``name`` under ``folder``."""
-    return folder.rstrip("/") + f"/{EXPORT_PARTITION}={_escape(name)}"
+def export_path(folder: str, name: str, spark: SparkSession | None = None) -> str:
+    """Directory that holds the export called ``name`` under ``folder``.
 
-
-# Characters Spark escapes as %XX in partition directory names.
-_PATH_SPECIALS = set('"#%\'*/:=?\\\x7f{[]}^|') | {chr(c) for c in range(0x20)}
-
-
-def _escape(name: str) -> str:
-    return "".join(f"%{ord(ch):02X}" if ch in _PATH_SPECIALS else ch for ch in name)
+    The name is escaped exactly as Spark escapes partition directory names.
+    """
+    session = spark or SparkSession.getActiveSession()
+    utils = session.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+    return folder.rstrip("/") + f"/{EXPORT_PARTITION}={utils.escapePathName(name)}"
 
 
 def write_partitioned_exports(
@@ -80,7 +77,7 @@ def write_partitioned_exports(
         empty = rows.sparkSession.createDataFrame([], rows.select(*columns).schema)
         for name in names:
             if name not in written:
-                _writer(empty.coalesce(1), sep).csv(export_path(folder, name))
+                _writer(empty.coalesce(1), sep).csv(export_path(folder, name, rows.sparkSession))
 
 
 def read_exports(spark: SparkSession, folder: str, schema: StructType, sep: str) -> DataFrame:
