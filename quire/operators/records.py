@@ -69,6 +69,19 @@ def catalogue_row_ids(records: DataFrame, keep_position: bool = False) -> DataFr
     return out if keep_position else out.drop("position")
 
 
+def union_catalogue_parts(parts: Sequence[DataFrame]) -> DataFrame:
+    """UNION ALL of separately read and identified parts, keeping every record, id and repeat.
+
+    Parts must hold the same columns; order of columns may differ.
+    """
+    if not parts:
+        raise ValueError("no catalogue parts to combine")
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def year_span(records: DataFrame, date_col: str = "date") -> DataFrame:
     """Add min_date and max_date from the free-text date (both null when undated)."""
     arrays = years.mention_arrays(date_col)

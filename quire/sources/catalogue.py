@@ -59,8 +59,16 @@ def tagged_records(classified: DataFrame, keep: list[str] | None = None) -> Data
     )
 
 
-def read_catalogue(lines: DataFrame) -> DataFrame:
-    """Tagged records of every well-formed, non-empty line: file_name, line_no, title..source."""
+def read_catalogue(lines: DataFrame, skip_first_line: bool = False) -> DataFrame:
+    """Tagged records of every well-formed, non-empty line: file_name, line_no, title..source.
+
+    With ``skip_first_line`` the first line of every file is dropped before
+    anything else, as when a headerless dump is read as if it had a header;
+    positions, and so ids, then start at the second line.
+    """
+    if skip_first_line:
+        firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+        lines = lines.join(firsts, ["file_name", "line_no"], "left_anti")
     return tagged_records(classify_lines(lines))
 
 

@@ -129,3 +129,26 @@ def test_dump_files_read_in_line_order(spark, scratch):
     assert [r.line for r in lines if r.file_name == "c_02.txt"] == ["   Title: only"]
     with pytest.raises(Exception):
         cat.read_dump_files(spark, os.path.join(scratch, "none")).count()
+
+
+def test_union_of_parts_equals_whole(spark, small):
+    lines = tables.catalogue_lines(spark, small)
+    names = [r.file_name for r in lines.select("file_name").distinct().collect()]
+    parts = [
+        rec.catalogue_row_ids(rec.untag_fields(cat.read_catalogue(lines.where(F.col("file_name") == n))))
+        for n in names
+    ]
+    whole = rec.catalogue_row_ids(rec.untag_fields(cat.read_catalogue(lines)))
+    combined = rec.union_catalogue_parts(parts)
+    assert sorted(map(tuple, combined.collect())) == sorted(map(tuple, whole.select(*combined.columns).collect()))
+
+
+def test_skip_first_line(spark, small):
+    lines = tables.catalogue_lines(spark, small)
+    kept = cat.read_catalogue(lines, skip_first_line=True)
+    files = lines.select("file_name").distinct().count()
+    first_records = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")).join(
+        cat.read_catalogue(lines), ["file_name", "line_no"], "left_semi"
+    ).count()
+    assert kept.count() == cat.read_catalogue(lines).count() - first_records
+    assert files >= first_records
