@@ -153,6 +153,17 @@ def compiled_frame(spark: SparkSession, folder: str) -> DataFrame:
     return plan.compiled_catalogue(tables.catalogue_lines(spark, folder))
 
 
+def stored_compiled(spark: SparkSession, folder: str) -> DataFrame:
+    """The compiled catalogue written once to the checkpoint folder and read back.
+
+    Queries that use the compiled catalogue more than once read this table, so
+    the dump lines are parsed once and later steps start from plain columns.
+    """
+    out = work_folder(spark, "compiled")
+    compiled_frame(spark, folder).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def compiled_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     """Compile the catalogue, store it with the quarantined lines, and read the stored table."""
     lines = tables.catalogue_lines(spark, folder)
@@ -239,7 +250,7 @@ def assign_registers(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records per window, zero included, and the catalogue total."""
-    return win.register_counts(compiled_frame(spark, folder), tables.register_windows(spark, folder))
+    return win.register_counts(stored_compiled(spark, folder), tables.register_windows(spark, folder))
 
 
 def window_tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +269,7 @@ def multi_window_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Repeated ids in the whole catalogue and in each window slice."""
-    compiled = compiled_frame(spark, folder)
+    compiled = stored_compiled(spark, folder)
     slices = win.assign_registers(compiled, tables.register_windows(spark, folder))
     return plan.window_duplicate_ids(slices, compiled)
 
@@ -310,7 +321,7 @@ def language_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_library_export(spark: SparkSession, folder: str) -> DataFrame:
     """Every window slice formatted for the matching database; slices with repeated ids are left out."""
-    compiled = compiled_frame(spark, folder)
+    compiled = stored_compiled(spark, folder)
     windows = tables.register_windows(spark, folder)
     slices = plan.floored_slices(win.assign_registers(compiled, windows), windows)
     bad = rec.duplicate_ids(slices, ["register"]).select("register").distinct()
