@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import titles
+from quire.operators.windows import broadcast_if_small
 from quire.schema import REGISTER_EXPORT_COLUMNS, REGISTER_HEADERS, REGISTER_RAW_COLUMNS, REGISTER_RENAMES
 
 ENTRY_KEY = ["file_name", "position"]
@@ -177,8 +178,7 @@ def labels_without_window(rows: DataFrame, windows: DataFrame) -> DataFrame:
     parts = windows.select(F.explode(F.split("register", r"\|")).alias("label"))
     labels = parts.unionByName(windows.select(F.col("register").alias("label"))).distinct()
     labelled = rows.where(F.col("register").isNotNull())
-    # Window names come from the small configuration table.
-    orphan = labelled.join(F.broadcast(labels), labelled["register"] == F.col("label"), "left_anti")
+    orphan = labelled.join(broadcast_if_small(labels), labelled["register"] == F.col("label"), "left_anti")
     return orphan.groupBy("register").agg(
         F.count(F.lit(1)).alias("entries"), F.countDistinct("file_name").alias("files")
     )

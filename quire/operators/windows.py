@@ -33,6 +33,17 @@ def prepare_windows(windows: DataFrame) -> DataFrame:
     )
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
+    """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged.
+
+    The count stops at ``max_rows + 1``, so checking a large table stays cheap;
+    above the bound the planner keeps its own shuffle join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def _window_side(windows: DataFrame) -> tuple[DataFrame, bool]:
     """The prepared windows and whether they are small enough to broadcast."""
     prepared = prepare_windows(windows)
@@ -117,7 +128,7 @@ def floor_dated_slices(assigned: DataFrame, windows: DataFrame) -> DataFrame:
     dated_names = prepare_windows(windows).where(F.col("year").isNotNull()).select(
         F.col("register").alias("_dated")
     )
-    flagged = assigned.join(F.broadcast(dated_names), assigned["register"] == F.col("_dated"), "left")
+    flagged = assigned.join(broadcast_if_small(dated_names), assigned["register"] == F.col("_dated"), "left")
     return flagged.withColumn(
         "min_date",
         F.when(F.col("_dated").isNotNull(), years.floor_min_year("min_date")).otherwise(F.col("min_date")),

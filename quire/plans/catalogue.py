@@ -86,7 +86,7 @@ def format_export_rows(
     bounds: tuple[int, int] = EXPORT_YEAR_BOUNDS,
 ) -> DataFrame:
     """The 21 export columns for slices of many windows at once (see format_library_export)."""
-    flags = F.broadcast(dated_flags(windows).withColumnRenamed("register", "_w"))
+    flags = win.broadcast_if_small(dated_flags(windows).withColumnRenamed("register", "_w"))
     flagged = slices.join(flags, slices["register"] == F.col("_w"), "left")
     dated = F.coalesce(F.col("dated"), F.lit(False))
     out = flagged.withColumns(
