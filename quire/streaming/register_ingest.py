@@ -24,8 +24,10 @@ def _rebuild(lines: DataFrame) -> DataFrame:
     return plan.current_register(lines)
 
 
-def _rejected(lines: DataFrame) -> DataFrame:
-    _, checks = src.read_deliveries(lines)
+def _rejected(batch: DataFrame) -> DataFrame:
+    """Deliveries whose header line arrived in this batch and fails the check."""
+    heads = batch.where(F.col("line_no") == 0).select(*src.DELIVERY)
+    _, checks = src.read_deliveries(batch.join(heads, src.DELIVERY, "left_semi"))
     return checks.where(~F.col("valid"))
 
 

@@ -63,25 +63,30 @@ def batch_writer(
     schema,
     rebuild: Callable[[DataFrame], DataFrame],
     quarantine: Callable[[DataFrame], DataFrame] | None = None,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Callable[[DataFrame, int], None]:
-    """A foreachBatch function that stages lines and rebuilds the files they touch.
+    """A foreachBatch function that stages a batch and rebuilds the files it touches.
 
-    ``rebuild`` turns all staged lines of some files into those files' current
+    ``stage`` turns the raw batch into the rows kept for later rebuilds (by
+    default the raw lines); work that depends on one line only belongs there, so
+    it runs once per line. ``schema`` is the schema of the staged rows.
+    ``rebuild`` turns all staged rows of some files into those files' current
     rows (it must keep a ``file_name`` column). ``quarantine`` picks rows to set
-    aside from the rebuilt files' lines.
+    aside from each raw batch.
     """
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{folder}/{STAGED}/epoch={epoch}")
+        if quarantine is not None:
+            quarantine(batch).write.mode("overwrite").parquet(f"{folder}/{QUARANTINE}/epoch={epoch}")
+        staged = stage(batch) if stage is not None else batch
+        staged.write.mode("overwrite").parquet(f"{folder}/{STAGED}/epoch={epoch}")
         staged_now = spark.read.schema(schema).parquet(f"{folder}/{STAGED}/epoch={epoch}")
         touched = staged_now.select("file_name").distinct()
         touched.write.mode("overwrite").parquet(f"{folder}/{MANIFEST}/epoch={epoch}")
         files = spark.read.parquet(f"{folder}/{MANIFEST}/epoch={epoch}")
-        lines = staged_lines(spark, folder, schema, epoch).join(files, "file_name", "left_semi")
-        rebuild(lines).write.mode("overwrite").parquet(f"{folder}/{VERSIONS}/epoch={epoch}")
-        if quarantine is not None:
-            quarantine(lines).write.mode("overwrite").parquet(f"{folder}/{QUARANTINE}/epoch={epoch}")
+        rows = staged_lines(spark, folder, schema, epoch).join(files, "file_name", "left_semi")
+        rebuild(rows).write.mode("overwrite").parquet(f"{folder}/{VERSIONS}/epoch={epoch}")
 
     return write
 

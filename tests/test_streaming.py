@@ -42,3 +42,15 @@ def test_deliveries_per_day_equals_batch(spark, small, scratch):
         F.countDistinct("file_name", "delivered_at"), F.countDistinct("file_name"), F.count(F.lit(1))
     )
     assert got == {tuple(r) for r in want.collect()}
+
+
+def test_register_stream_quarantines_only_bad_headers(spark, odd, scratch):
+    src = os.path.join(scratch, "q_src")
+    _split_copy(spark, tables.table_path(odd, "register_lines"), src, 4)
+    state = os.path.join(scratch, "q_state")
+    register_ingest.ingest_register_stream(spark, src, state, max_files_per_trigger=1)
+    from quire.plans import register_queries as rq
+
+    quarantined = {(r.file_name, r.delivered_at) for r in spark.read.parquet(os.path.join(state, "quarantine")).collect()}
+    bad = {(r.file_name, r.delivered_at) for r in rq.register_header_check(spark, odd).where(~F.col("valid")).collect()}
+    assert quarantined == bad
