@@ -142,3 +142,21 @@ def prefix_collisions(records: DataFrame) -> DataFrame:
     return grouped.where(F.size("files") >= 2).select(
         "prefix", "files", F.get(F.col("_sizes"), 1).cast("long").alias("colliding_ids")
     )
+
+
+def title_variants(compiled: DataFrame, min_variants: int = 2) -> DataFrame:
+    """Clean titles that two or more distinct raw titles reduce to.
+
+    clean_title, records (records with that key), variants (distinct raw
+    titles) and sample (the smallest raw title, in code point order). Counting
+    distinct raw titles first groups by (key, title), so a hot key is spread
+    over its titles before the per-key count.
+    """
+    keyed = compiled.where(F.col("clean_title").isNotNull() & (F.col("clean_title") != ""))
+    per_title = keyed.groupBy("clean_title", "title").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_title.groupBy("clean_title").agg(
+        F.sum("_n").cast("long").alias("records"),
+        F.count(F.lit(1)).alias("variants"),
+        F.min("title").alias("sample"),
+    )
+    return per_key.where(F.col("variants") >= min_variants)

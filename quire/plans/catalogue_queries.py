@@ -197,6 +197,11 @@ def title_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     return prof.word_frequencies(compiled_frame(spark, folder), "clean_title", "records")
 
 
+def clean_title_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean titles shared by two or more distinct raw titles, to review how much the key merges."""
+    return prof.title_variants(compiled_frame(spark, folder))
+
+
 def catalogue_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of records whose 15 untagged values are identical."""
     return prof.duplicate_record_groups(plan.untagged_records(tables.catalogue_lines(spark, folder)))

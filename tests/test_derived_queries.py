@@ -134,3 +134,26 @@ def test_window_aggregates(spark, request, folder):
             assert v in vals
             assert sum(x < v for x in vals) <= q * n + 0.01 * n
             assert sum(x <= v for x in vals) >= q * n - 0.01 * n
+
+
+def test_title_variants_and_match_summary(spark, small):
+    compiled = cq.compiled_frame(spark, small).collect()
+    keys = collections.defaultdict(collections.Counter)
+    for r in compiled:
+        if r.clean_title:
+            keys[r.clean_title][r.title] += 1
+    expected = {
+        k: (sum(c.values()), len(c), min(c)) for k, c in keys.items() if len(c) >= 2
+    }
+    got = {r.clean_title: (r.records, r.variants, r.sample) for r in cq.clean_title_variants(spark, small).collect()}
+    assert got == expected
+
+    from quire.plans import matching_queries as mq
+
+    summary = {r.window: r for r in mq.window_match_summary(spark, small).collect()}
+    exact = {(r.file_name, r.position, r.window) for r in mq.register_catalogue_exact_candidates(spark, small).collect()}
+    fuzzy = {(r.file_name, r.position, r.window) for r in mq.register_catalogue_token_candidates(spark, small).collect()}
+    for w, r in summary.items():
+        assert r.entries == r.exact + r.fuzzy_only + r.unmatched
+        assert r.exact == len({k for k in exact if k[2] == w})
+        assert r.fuzzy_only == len({k for k in fuzzy if k[2] == w} - exact)
