@@ -34,19 +34,28 @@ def export_rows(conformed: DataFrame) -> DataFrame:
     return with_ids.select("file_name", "delivered_at", "position", *REGISTER_EXPORT_COLUMNS)
 
 
-def upsert_deliveries(current: DataFrame, incoming: DataFrame) -> DataFrame:
+def upsert_deliveries(
+    current: DataFrame, incoming: DataFrame, incoming_deliveries: DataFrame | None = None
+) -> DataFrame:
     """Merge delivery rows into a current table keyed by (file_name, position).
 
     Both sides hold export rows with the delivered_at of the delivery that gave
-    them; ``incoming`` may hold several deliveries per file. For every file the
-    newest delivery wins as a whole: its rows replace all rows of the file, so
-    positions an older delivery had beyond the newer one's length disappear. An
-    incoming delivery no newer than the current one changes nothing, which also
-    makes replaying the same deliveries a no-op.
+    them; ``incoming`` may hold several deliveries per file. ``incoming_deliveries``
+    (file_name, delivered_at) lists the incoming valid deliveries, so one with a
+    header and no entries still counts. For every file the newest delivery wins
+    as a whole: its rows replace all rows of the file, so positions an older
+    delivery had beyond the newer one's length disappear. An incoming delivery
+    no newer than the current one changes nothing, which also makes replaying
+    the same deliveries a no-op.
     """
     both = current.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
     # One row per file and delivery, so the winner is chosen over a small table.
-    deliveries = both.groupBy("file_name", "delivered_at").agg(F.min("_incoming").alias("_incoming"))
+    deliveries = both.select("file_name", "delivered_at", "_incoming")
+    if incoming_deliveries is not None:
+        deliveries = deliveries.unionByName(
+            incoming_deliveries.select("file_name", "delivered_at", F.lit(True).alias("_incoming"))
+        )
+    deliveries = deliveries.groupBy("file_name", "delivered_at").agg(F.min("_incoming").alias("_incoming"))
     winners = deliveries.groupBy("file_name").agg(
         F.max(F.struct("delivered_at", (~F.col("_incoming")).alias("_current"))).alias("_w")
     ).select(

@@ -135,3 +135,20 @@ def test_quality_checks(spark):
     assert dups == [(2, 1)]
     bad = reg.field_check(rows).collect()
     assert [(r.position, r.bad) for r in bad] == [(3, ["block", "page", "line"])]
+
+
+def test_header_only_newest_delivery_empties_the_file(spark):
+    import datetime as dt
+
+    head = "Register Year,Register Block,Page in PDF,Line number,Book Title,Publisher"
+    # Made-up deliveries for the test: an older one with an entry, a newer one with the header only.
+    lines = _lines(spark, [
+        ("h.csv", dt.datetime(2025, 1, 1), 0, head),
+        ("h.csv", dt.datetime(2025, 1, 1), 1, "1863b,1,1,1,Old title,Pub"),
+        ("h.csv", dt.datetime(2025, 2, 1), 0, head),
+    ])
+    rows, checks = plan.delivery_rows(lines)
+    empty = spark.createDataFrame([], rows.schema)
+    merged = reg.upsert_deliveries(empty, rows, checks.where("valid").select("file_name", "delivered_at"))
+    assert merged.count() == 0
+    assert plan.current_register(lines).count() == 0
