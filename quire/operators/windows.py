@@ -154,7 +154,11 @@ def records_per_window(spans: DataFrame, windows: DataFrame) -> DataFrame:
 
 def register_counts(compiled: DataFrame, windows: DataFrame) -> DataFrame:
     """register, records, total: records per window (0 included) and the catalogue total."""
-    spans = span_counts(compiled)
+    return register_counts_from_spans(span_counts(compiled), windows)
+
+
+def register_counts_from_spans(spans: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same counts from the catalogue reduced to records per distinct year span."""
     per_window = records_per_window(spans, windows)
     total = spans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long")).first()[0]
     return per_window.select("register", "records", F.lit(total).cast("long").alias("total"))

@@ -254,8 +254,14 @@ def assign_registers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Records per window, zero included, and the catalogue total."""
-    return win.register_counts(stored_compiled(spark, folder), tables.register_windows(spark, folder))
+    """Records per window, zero included, and the catalogue total.
+
+    The catalogue is reduced to record counts per distinct year span, stored
+    once, and both the window counts and the total read that small table.
+    """
+    out = work_folder(spark, "span-counts")
+    win.span_counts(compiled_frame(spark, folder)).write.mode("overwrite").parquet(out)
+    return win.register_counts_from_spans(spark.read.parquet(out), tables.register_windows(spark, folder))
 
 
 def window_tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
