@@ -10,11 +10,11 @@ computed per bucket of lines so one huge delivery never lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.delimited import split_fields, unquote
-from quire.operators.ordering import DEFAULT_BUCKET_BITS, prefix_sum, prefix_sums
+from quire.operators.ordering import DEFAULT_BUCKET_BITS
 from quire.schema import REGISTER_CREATOR_HEADER, REGISTER_HEADERS, REGISTER_RAW_COLUMNS
 
 DELIVERY = ["file_name", "delivered_at"]
@@ -34,6 +34,62 @@ def clean_physical_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", line)
 
 
+def _record_numbers(cleaned: DataFrame, bits: int) -> DataFrame:
+    """Add _start, record_no, _data_start and _data_count to delivery lines in one shuffle.
+
+    Lines are numbered within (delivery, bucket of line numbers). Inside a bucket
+    the quote count before each line is known only relative to the bucket start,
+    so every line gets its record-start flags and running counts for both
+    possible parities of the quotes before the bucket. A small per-bucket table
+    then fixes each bucket's real parity and its record offsets from the
+    buckets before it, and each line picks the matching variant.
+    """
+    bucket = "_bucket"
+    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
+    staged = cleaned.withColumn(bucket, F.shiftright(F.col("line_no"), bits)).withColumn("_q", quotes.cast("long"))
+    in_bucket = Window.partitionBy(*DELIVERY, bucket)
+    ordered = in_bucket.orderBy("line_no")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
+    parity = F.pmod(F.coalesce(F.sum("_q").over(before), F.lit(0)), F.lit(2))
+    data_line = ((F.col("line") != "") & (F.col("line_no") > 0)).cast("long")
+    flagged = staged.withColumn("_p", parity).withColumns(
+        {
+            "_s0": (F.col("_p") == 0).cast("long"),
+            "_s1": (F.col("_p") == 1).cast("long"),
+        }
+    ).withColumns({"_d0": F.col("_s0") * data_line, "_d1": F.col("_s1") * data_line})
+    counts = ["_s0", "_s1", "_d0", "_d1"]
+    running = flagged.withColumns({f"_r{c}": F.sum(c).over(upto) for c in counts}).withColumns(
+        {f"_t{c}": F.sum(c).over(in_bucket) for c in counts + ["_q"]}
+    )
+    totals = running.groupBy(*DELIVERY, bucket).agg(*[F.max(f"_t{c}").alias(f"_t{c}") for c in counts + ["_q"]])
+    earlier = Window.partitionBy(*DELIVERY).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    with_parity = totals.withColumn("_e", F.pmod(F.coalesce(F.sum("_t_q").over(earlier), F.lit(0)), F.lit(2)))
+    chosen = with_parity.withColumns(
+        {
+            "_ts": F.when(F.col("_e") == 0, F.col("_t_s0")).otherwise(F.col("_t_s1")),
+            "_td": F.when(F.col("_e") == 0, F.col("_t_d0")).otherwise(F.col("_t_d1")),
+        }
+    )
+    offsets = chosen.select(
+        *DELIVERY,
+        bucket,
+        "_e",
+        F.coalesce(F.sum("_ts").over(earlier), F.lit(0)).alias("_or"),
+        F.coalesce(F.sum("_td").over(earlier), F.lit(0)).alias("_od"),
+    )
+    joined = running.join(offsets, [*DELIVERY, bucket], "inner")
+    even = F.col("_e") == 0
+    return joined.select(
+        *cleaned.columns,
+        F.when(even, F.col("_s0")).otherwise(F.col("_s1")).alias("_start"),
+        (F.col("_or") + F.when(even, F.col("_r_s0")).otherwise(F.col("_r_s1"))).alias("record_no"),
+        F.when(even, F.col("_d0")).otherwise(F.col("_d1")).alias("_data_start"),
+        (F.col("_od") + F.when(even, F.col("_r_d0")).otherwise(F.col("_r_d1"))).alias("_data_count"),
+    )
+
+
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Group physical lines into CSV records.
 
@@ -43,20 +99,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     records), blank (the record is an empty line) and text (its lines joined by
     newlines).
     """
-    cleaned = clean_physical_lines(lines)
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    with_quotes = prefix_sum(
-        cleaned, DELIVERY, ["line_no"], quotes.cast("long"), "_quotes_before",
-        inclusive=False, bucket_bits=LINE_BUCKET_BITS,
-    )
-    starts = F.pmod(F.col("_quotes_before"), F.lit(2)) == 0
-    flagged = with_quotes.withColumn("_start", starts.cast("long")).withColumn(
-        "_data_start", (starts & (F.col("line") != "") & (F.col("line_no") > 0)).cast("long")
-    )
-    numbered = prefix_sums(
-        flagged, DELIVERY, ["line_no"], {"record_no": F.col("_start"), "_data_count": F.col("_data_start")},
-        bucket_bits=LINE_BUCKET_BITS,
-    )
+    numbered = _record_numbers(clean_physical_lines(lines), LINE_BUCKET_BITS)
     grouped = numbered.groupBy(*DELIVERY, "record_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
         F.max(F.when(F.col("_data_start") == 1, F.col("_data_count") - 1)).alias("position"),
