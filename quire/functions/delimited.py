@@ -25,12 +25,6 @@ def _patterns(delimiter: str) -> tuple[str, str]:
     return field, d
 
 
-def is_well_quoted(text: Column, delimiter: str) -> Column:
-    """True when every field that opens with a quote is closed before the text ends."""
-    field, d = _patterns(delimiter)
-    return F.concat(F.lit(delimiter), text).rlike(rf"(?s)^(?:{d}{field})*+\z")
-
-
 def split_fields(text: Column, delimiter: str) -> Column:
     """The raw fields of a well-quoted text, quotes still on, as array<string>."""
     field, d = _patterns(delimiter)

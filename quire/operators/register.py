@@ -9,7 +9,6 @@ from quire.functions import titles
 from quire.operators.windows import broadcast_if_small
 from quire.schema import REGISTER_EXPORT_COLUMNS, REGISTER_HEADERS, REGISTER_RAW_COLUMNS, REGISTER_RENAMES
 
-ENTRY_KEY = ["file_name", "position"]
 COMPARED = ["register", "block", "page", "line", "title", "publisher"]
 
 

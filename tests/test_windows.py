@@ -82,3 +82,26 @@ def test_export_job_rejects_slices_with_repeated_ids(spark, small):
     assert not (present & rejected)
     assert rows.groupBy("register", "id").count().where("count > 1").count() == 0
     assert rows.where(~F.col("id").startswith("NLS:")).count() == 0
+
+
+def test_format_library_export_single_window(spark):
+    from quire.operators import records as rec
+
+    # Made-up slice rows for the test.
+    slice_df = spark.createDataFrame(
+        [("07:1", "T", 1600, 1900, "x"), ("07:2", "U", 1850, 9999, "y")],
+        "ID string, Title string, min_date int, max_date int, Extra string",
+    )
+    out = rec.format_library_export(slice_df, "1863b", library="BTL", drop=["Extra"]).collect()
+    by_id = {r.id: r for r in out}
+    assert set(by_id) == {"BTL:07:1", "BTL:07:2"}
+    assert by_id["BTL:07:1"].min_date is None and by_id["BTL:07:1"].max_date.year == 1900
+    assert by_id["BTL:07:2"].max_date is None
+    assert all(r.register == "1863b" and r.source_library == "BTL" for r in out)
+    undated = rec.format_library_export(slice_df.drop("Extra"), "undated").collect()
+    assert all(r.min_date is None and r.max_date is None for r in undated)
+    with pytest.raises(KeyError):
+        rec.format_library_export(slice_df, "1863b", drop=["nope"])
+    twice = slice_df.unionByName(slice_df)
+    with pytest.raises(rec.DuplicateIdError, match="07:1"):
+        rec.format_library_export(twice, "1863b")
