@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,13 @@ def window_duplicate_ids(slices: DataFrame, compiled: DataFrame | None = None) -
 # ---------------------------------------------------------------- the job
 
 
+def run_concurrently(*actions) -> None:
+    """Run independent Spark actions as concurrent jobs from driver threads; re-raise any failure."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for done in [pool.submit(a) for a in actions]:
+            done.result()
+
+
 @dataclass
 class CatalogueJobResult:
     """What a catalogue job run produced."""
@@ -145,12 +153,14 @@ def run_catalogue_job(
     cat.require_dump_files(lines)
     classified = cat.classify_lines(lines)
     quarantine_path = _path(out_folder, "quarantine")
-    classified.where(F.col("status") == cat.MALFORMED).select("file_name", "line_no", "line").write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
-
     compiled_path = _path(out_folder, "compiled")
-    rec.compile_catalogue(rec.untag_fields(cat.tagged_records(classified))).write.mode("overwrite").parquet(compiled_path)
+    malformed = classified.where(F.col("status") == cat.MALFORMED).select("file_name", "line_no", "line")
+    compiled_rows = rec.compile_catalogue(rec.untag_fields(cat.tagged_records(classified)))
+    # The quarantine and the compiled table share only the scan; write them as concurrent jobs.
+    run_concurrently(
+        lambda: malformed.write.mode("overwrite").parquet(quarantine_path),
+        lambda: compiled_rows.write.mode("overwrite").parquet(compiled_path),
+    )
     compiled = spark.read.parquet(compiled_path)
 
     slices_path = _path(out_folder, "slices")

@@ -169,8 +169,10 @@ def compiled_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     lines = tables.catalogue_lines(spark, folder)
     cat.require_dump_files(lines)
     out = work_folder(spark, "compiled-catalogue")
-    cat.quarantine(lines).write.mode("overwrite").parquet(out + "/quarantine")
-    plan.compiled_catalogue(lines).write.mode("overwrite").parquet(out + "/compiled")
+    plan.run_concurrently(
+        lambda: cat.quarantine(lines).write.mode("overwrite").parquet(out + "/quarantine"),
+        lambda: plan.compiled_catalogue(lines).write.mode("overwrite").parquet(out + "/compiled"),
+    )
     return spark.read.parquet(out + "/compiled")
 
 
