@@ -157,3 +157,43 @@ def test_title_variants_and_match_summary(spark, small):
         assert r.entries == r.exact + r.fuzzy_only + r.unmatched
         assert r.exact == len({k for k in exact if k[2] == w})
         assert r.fuzzy_only == len({k for k in fuzzy if k[2] == w} - exact)
+
+
+def test_best_match_and_components_from_candidates(spark, small):
+    from quire.plans import matching_queries as mq
+
+    cands = mq.register_catalogue_token_candidates(spark, small).collect()
+    by_entry = collections.defaultdict(list)
+    for r in cands:
+        by_entry[(r.file_name, r.position)].append(r)
+    expected = {}
+    for k, rows in by_entry.items():
+        top = min(rows, key=lambda r: (-r.jaccard, r.catalogue_id))
+        expected[k] = (top.catalogue_id, top.jaccard, len(rows))
+    got = {(r.file_name, r.position): (r.catalogue_id, r.jaccard, r.candidates)
+           for r in mq.register_best_match(spark, small).collect()}
+    assert got == expected
+
+    parent = {}
+
+    def find(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in cands:
+        a, b = f"R|{r.file_name}|{r.position}", f"C|{r.window}|{r.catalogue_id}"
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    members = collections.defaultdict(list)
+    for n in list(parent):
+        members[find(n)].append(n)
+    want = {}
+    for group in members.values():
+        for n in group:
+            want[n] = ("register" if n.startswith("R|") else "catalogue", min(group), len(group))
+    comps = {r.node: (r.kind, r.component, r.size) for r in mq.candidate_components(spark, small).collect()}
+    assert comps == want
