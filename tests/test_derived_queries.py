@@ -197,3 +197,20 @@ def test_best_match_and_components_from_candidates(spark, small):
             want[n] = ("register" if n.startswith("R|") else "catalogue", min(group), len(group))
     comps = {r.node: (r.kind, r.component, r.size) for r in mq.candidate_components(spark, small).collect()}
     assert comps == want
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_minhash_query_bounds(spark, request, folder):
+    from quire.plans import matching_queries as mq
+
+    path = request.getfixturevalue(folder)
+    def key(r):
+        return (r.file_name, r.position, r.window, r.catalogue_id)
+
+    exact = {key(r): r.jaccard for r in mq.register_catalogue_token_candidates(spark, path).collect()}
+    approx = [(key(r), r.jaccard) for r in mq.register_catalogue_minhash_candidates(spark, path).collect()]
+    assert len(approx) == len({k for k, _ in approx})
+    assert all(exact.get(k) == j for k, j in approx)
+    assert len(approx) >= 0.9 * len(exact)
+    ones = {k for k, j in exact.items() if j == 1.0}
+    assert len(ones & {k for k, _ in approx}) >= 0.99 * len(ones)
