@@ -113,11 +113,16 @@ def window_duplicate_ids(slices: DataFrame, compiled: DataFrame | None = None) -
 # ---------------------------------------------------------------- the job
 
 
-def run_concurrently(*actions) -> None:
-    """Run independent Spark actions as concurrent jobs from driver threads; re-raise any failure."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        for done in [pool.submit(a) for a in actions]:
-            done.result()
+def run_concurrently(*actions, max_jobs: int = 8) -> list:
+    """Run independent Spark actions as concurrent jobs from driver threads.
+
+    Returns their results in order and re-raises the first failure.
+    """
+    if not actions:
+        return []
+    with ThreadPoolExecutor(max_workers=min(max_jobs, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]
 
 
 @dataclass
@@ -209,19 +214,23 @@ def write_stage_tables(
         ("cleaned_dates", rec.year_span(untagged)),
         ("compiled", compiled),
     ]
-    out: list[tuple[str, int]] = []
-    for stage, df in stages:
-        path = _path(folder, stage)
+    def save(name: str, df: DataFrame, path: str) -> tuple[str, int]:
         df.write.mode("overwrite").parquet(path)
-        out.append((stage, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    # Stage tables are independent of each other, so they are written as concurrent jobs.
+    out = run_concurrently(*[
+        (lambda stage=stage, df=df: save(stage, df, _path(folder, stage))) for stage, df in stages
+    ])
     compiled_stored = spark.read.parquet(_path(folder, "compiled"))
     slices = _store_slices(
         spark, floored_slices(win.assign_registers(compiled_stored, windows), windows), _path(folder, "_slices")
     )
-    for w in [r[0] for r in win.prepare_windows(windows).select("register").collect()]:
-        path = _path(folder, f"filtered_{_safe(w)}")
-        slices.where(F.col("register") == w).write.mode("overwrite").parquet(path)
-        out.append((f"filtered_{w}", spark.read.parquet(path).count()))
+    names = [r[0] for r in win.prepare_windows(windows).select("register").collect()]
+    out += run_concurrently(*[
+        (lambda w=w: save(f"filtered_{w}", slices.where(F.col("register") == w), _path(folder, f"filtered_{_safe(w)}")))
+        for w in names
+    ])
     return out
 
 
