@@ -171,14 +171,19 @@ def run_catalogue_job(
     slices_path = _path(out_folder, "slices")
     slices = _store_slices(spark, floored_slices(win.assign_registers(compiled, windows), windows), slices_path)
 
-    window_names = [r[0] for r in win.prepare_windows(windows).select("register").collect()]
-    counts = {r["register"]: r["n"] for r in slices.groupBy("register").agg(F.count(F.lit(1)).alias("n")).collect()}
+    dupes = rec.duplicate_ids(slices, ["register"])
+    # The window names, counts, total and repeated-id check only read stored tables; run them together.
+    names_rows, count_rows, total, rejected_rows = run_concurrently(
+        lambda: win.prepare_windows(windows).select("register").collect(),
+        lambda: slices.groupBy("register").agg(F.count(F.lit(1)).alias("n")).collect(),
+        compiled.count,
+        lambda: dupes.select("register").distinct().collect(),
+    )
+    window_names = [r[0] for r in names_rows]
+    counts = {r["register"]: r["n"] for r in count_rows}
     per_window = {w: int(counts.get(w, 0)) for w in window_names}
-    total = compiled.count()
     log.info("catalogue records: %d; per window: %s", total, per_window)
-
-    dupes = rec.duplicate_ids(slices, ["register"])
-    rejected_windows = [r[0] for r in dupes.select("register").distinct().collect()]
+    rejected_windows = [r[0] for r in rejected_rows]
     rejected: dict[str, list[str]] = {}
     for w in rejected_windows:
         sample = dupes.where(F.col("register") == w).orderBy("id").limit(sample_ids).collect()
