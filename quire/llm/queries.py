@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import host_rules, minhash, mixing
+from quire.llm import host_rules, minhash, mixing, suffixes
 from quire.llm.tables import read_table
 
 
@@ -30,3 +30,12 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near-duplicates and whether it is the one that stays."""
     found = minhash.near_duplicates(read_table(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), "kept")
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document when strings of 100 bytes that occur earlier are removed."""
+    cut = suffixes.without_repeats(read_table(spark, folder, "documents"))
+    return cut.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
