@@ -1,6 +1,6 @@
 """Near-duplicate documents by b-bit MinHash.
 
-Each document's 5-word shingles give 128 minima. Bands of whole minima group likely
+Each document's 5-word shingles give 384 minima. Bands of whole minima group likely
 partners; of every minimum only the low four bits are kept, packed so that comparing two
 documents is a few XORs and a bit count, corrected for equal bits by chance. The best
 estimated partners are then confirmed on the full shingle sets, and linked documents form
@@ -23,12 +23,13 @@ from quire.operators.graph import connected_components
 
 SHINGLE = 5
 SIMILAR_PERCENT = 75
-MINIMA = 128
+MINIMA = 384
+BANDS = 32
 BAND_ROWS = 4  # at 75% similarity, one of 32 bands agrees in all but 5 of a million pairs
 BITS = 4
-# Estimates scatter around the true similarity by about 0.04; partners this far below the
+# Estimates scatter around the true similarity by about 0.022; partners this far below the
 # limit are still confirmed.
-MARGIN = 0.15
+MARGIN = 0.08
 # Members of a band compared with each other at once. A larger band is cut into blocks, and
 # every pair of blocks is compared somewhere.
 BLOCK_MEMBERS = 4096
@@ -39,7 +40,7 @@ _RANDOM = np.random.default_rng(20)
 _FACTORS = _RANDOM.integers(0, 1 << 31, MINIMA, np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFTS = _RANDOM.integers(0, 1 << 32, MINIMA, np.uint32)
 _PLACES = mixed(np.arange(900, 900 + SHINGLE, dtype=np.uint64)) | np.uint64(1)
-_BANDS = mixed(np.arange(700, 700 + MINIMA // BAND_ROWS, dtype=np.uint64))
+_BAND_NAMES = mixed(np.arange(700, 700 + BANDS, dtype=np.uint64))
 _IN_BAND = mixed(np.arange(500, 500 + BAND_ROWS, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -65,7 +66,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
 
 
 def minima(sets: list[np.ndarray]) -> np.ndarray:
-    """The minimum of each of the 128 hash functions over each non-empty set: (sets, 128)."""
+    """The minimum of each hash function over each non-empty set: (sets, MINIMA)."""
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
     starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
     found = np.empty((MINIMA, len(sets)), np.uint32)
@@ -105,8 +106,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             signature, bands, content = ([None] * len(sets) for _ in range(3))
             if full:
                 found = minima([sets[i] for i in full])
-                grouped = found.reshape(len(full), -1, BAND_ROWS).astype(np.uint64)
-                keys = mixed((grouped * _IN_BAND).sum(axis=2, dtype=np.uint64) + _BANDS).view(np.int64)
+                grouped = found[:, : BANDS * BAND_ROWS].reshape(len(full), BANDS, BAND_ROWS).astype(np.uint64)
+                keys = mixed((grouped * _IN_BAND).sum(axis=2, dtype=np.uint64) + _BAND_NAMES).view(np.int64)
                 for i, low_bits, key in zip(full, packed(found), keys):
                     signature[i], bands[i], content[i] = low_bits.tobytes(), key, _content(sets[i])
             yield pa.RecordBatch.from_arrays(
@@ -167,12 +168,18 @@ def _compare(most: int | None):
         signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint64).reshape(-1, width)[order]
         starts = np.flatnonzero(np.r_[True, (key[1:] != key[:-1]) | (block[1:] != block[:-1])])
         sizes = np.diff(np.r_[starts, len(key)])
+        band = table.column("band").to_numpy()[order]
+        bands = table.column("bands").combine_chunks().flatten().to_numpy().reshape(-1, BANDS)[order]
         left, right, later = [], [], 0
         for size in np.unique(sizes[sizes > 1]):
             members = starts[sizes == size][:, None] + np.arange(size)
             for g, j, k, over in _partners(signatures[members], classes[members], most):
-                left.append(ids[members[g, j]])
-                right.append(ids[members[g, k]])
+                one, two = members[g, j], members[g, k]
+                if most is None:  # a pair comes from the first band that it shares, and from no other
+                    first = (bands[one] == bands[two]).argmax(axis=1) == band[one]
+                    one, two = one[first], two[first]
+                left.append(ids[one])
+                right.append(ids[two])
                 later += over
         a, b = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right))
         pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
@@ -224,10 +231,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def _components(texts: DataFrame, speakers: DataFrame) -> DataFrame:
     """node, component for documents with links to others."""
     spark = texts.sparkSession
-    members = speakers.select("id", F.explode("bands").alias("key"))
+    members = speakers.select("id", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.join(shared, "key").select("key", "n", "id"), "band-members")
-    signatures = speakers.select("id", "signature")
+    members = stored(members.join(shared, "key").select("key", "n", "band", "id"), "band-members")
+    # The ids grow with the documents, so they are shuffled at every size, never broadcast.
+    wanted = members.select("id").distinct().hint("merge")
+    sets = stored(
+        texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(_sets, "id long, shingles array<long>"),
+        "shingles",
+    )
+    signatures = speakers.select("id", "signature", "bands")
     links = spark.createDataFrame([], "src long, dst long")
     classes = spark.createDataFrame([], "node long, component long")
     blocks = F.ceil(F.col("n") / F.lit(BLOCK_MEMBERS)).cast("int")
@@ -235,18 +248,18 @@ def _components(texts: DataFrame, speakers: DataFrame) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     for most in PARTNERS:
         known = signatures.join(classes, F.col("id") == F.col("node"), "left").select(
-            "id", "signature", F.coalesce("component", "id").alias("class")
+            "id", "signature", "bands", F.coalesce("component", "id").alias("class")
         )
         rows = (
-            members.select("key", "id", blocks.alias("blocks"), own.alias("own")).withColumn("other", other)
+            members.select("key", "band", "id", blocks.alias("blocks"), own.alias("own")).withColumn("other", other)
             .withColumn("block", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
-            .select("key", "block", "id").join(known, "id")
+            .select("key", "block", "band", "id").join(known, "id")
         )
         compared = stored(
             apply_by_key(rows, ["key", "block"], _compare(most), "a long, b long, later long"), "partners"
         )
         pairs = compared.where("a is not null").select("a", "b").distinct()
-        new = stored(_confirmed(texts, stored(pairs, "pairs")), "links")
+        new = stored(_confirmed(sets, stored(pairs, "pairs")), "links")
         links = links.unionByName(new)
         classes = connected_components(spark, links)
         if not compared.agg(F.sum("later")).first()[0]:
@@ -254,11 +267,8 @@ def _components(texts: DataFrame, speakers: DataFrame) -> DataFrame:
     return classes
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _confirmed(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough, as src, dst."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(
-        _sets, "id long, shingles array<long>"), "shingles")
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
