@@ -15,6 +15,9 @@ WHITE_SPACE = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[WHITE_SPACE] = True
+# Gaps between words when punctuation and digits count as gaps too.
+NOT_LETTER = np.ones(256, bool)
+NOT_LETTER[np.r_[65:91, 97:123, 128:256]] = False
 LOWER_CASE = np.arange(256, dtype=np.uint8)
 LOWER_CASE[ord("A") : ord("Z") + 1] += 32
 
@@ -94,8 +97,8 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, size: int = BLOCK_BYTES) -> Words:
-    """Words of every row, A-Z lower-cased: runs of bytes other than white space.
+def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE, size: int = BLOCK_BYTES) -> Words:
+    """Words of every row, A-Z lower-cased: runs of bytes other than ``gaps``, by default white space.
 
     Works in slices that end between words, so that a very long text needs little more
     memory than its own words.
@@ -109,7 +112,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, size: int = BLOCK_BYTES) -
         if stop < len(data):
             stop = _gap_near(data, at, stop)
         part = LOWER_CASE[data[at:stop]]
-        solid, breaks = ~IS_SPACE[part], cut[at + 1 : stop]
+        solid, breaks = ~gaps[part], cut[at + 1 : stop]
         begins, finishes = solid.copy(), solid.copy()
         begins[1:] &= ~solid[:-1] | breaks
         finishes[:-1] &= ~solid[1:] | breaks

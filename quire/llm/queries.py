@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import host_rules, minhash, mixing, suffixes
+from quire.llm import host_rules, minhash, mixing, pieces, suffixes, toxicity
 from quire.llm.tables import read_table
 
 
@@ -39,3 +41,22 @@ def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document, from a model that never sees the labels of a fourth of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    net = toxicity.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_documents(docs, net).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "threshold", (F.col("score") >= F.col("threshold")).alias("rejected"),
+    )
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Each document's pieces under merge-dropout. ``model`` is a SentencePiece BPE file, by
+    default piece_bpe_32k.model in the folder that TOKENIZER_DIR names."""
+    vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = pieces.encode_texts(read_table(spark, folder, "documents"), vocabulary)
+    return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "lossless", "pieces")

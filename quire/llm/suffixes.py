@@ -155,7 +155,8 @@ def _ranked_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _pairs_settled(table: pa.Table) -> pa.Table:
     """Decide the rows of all ranks of a group: REPEATED, or OPEN where only the first rank recurs."""
     state = table.column("state").to_numpy()
-    columns = [table.column(c).to_numpy() for c in ("rank", "next", "id", "start", "stop")]
+    columns = [table.column(c).to_numpy().view(np.uint64) for c in ("rank", "next")]
+    columns += [table.column(c).to_numpy() for c in ("id", "start", "stop")]
     known = state == REPEATED
     rows = pa.Table.from_batches([_settled(*(x[~known] for x in columns))])
     rank = rows.column("rank").to_numpy()
