@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import host_rules, minhash, mixing, pieces, suffixes, toxicity
+from quire.llm import context_mixing, host_rules, minhash, mixing, pieces, suffixes, toxicity
 from quire.llm.tables import read_table
 
 
@@ -60,3 +60,12 @@ def encoded_documents(spark: SparkSession, folder: str, model: str | None = None
     vocabulary = pieces.Vocabulary.load(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     encoded = pieces.encode_texts(read_table(spark, folder, "documents"), vocabulary)
     return encoded.select("doc_id", F.size("pieces").alias("n_pieces"), "lossless", "pieces")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a model that never learns from a fifth of them."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    return context_mixing.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
