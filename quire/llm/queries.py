@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import context_mixing, host_rules, minhash, mixing, pieces, suffixes, toxicity
+from quire.llm import context_mixing, host_rules, minhash, mixing, pieces, repeated_units, suffixes, top_scores, toxicity
 from quire.llm.tables import read_table
 
 
@@ -69,3 +69,15 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     return context_mixing.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
+
+
+def texts_without_repeated_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the sentences and lines that occur earlier, and where these were."""
+    cut = repeated_units.without_repeated_units(read_table(spark, folder, "documents"))
+    return cut.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "removed", F.col("kept").alias("text"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every 20th vector with all others."""
+    best = top_scores.top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+    return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

@@ -31,11 +31,11 @@ ANCHOR = 36
 HALF = LENGTH // 2
 
 REPEATED, OPEN = 1, 2
-_ROWS = "rank long, next long, id long, start long, stop long, state int"
+RANKED = "rank long, next long, id long, start long, stop long, state int"
 _MORE = np.uint64(0xD6E8FEB86659FD93)
 
 
-def _table(rank, following, ids, start, stop, state) -> pa.RecordBatch:
+def ranked_rows(rank, following, ids, start, stop, state) -> pa.RecordBatch:
     columns = [x.view(np.int64) if x.dtype == np.uint64 else x for x in (rank, following, ids, start, stop)]
     return pa.RecordBatch.from_arrays(
         [pa.array(x, pa.int64()) for x in columns] + [pa.array(state, pa.int32())],
@@ -80,7 +80,7 @@ def _pieces(offsets: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, int]]:
             yield at, end, np.array([0, end - at]), first
 
 
-def _settled(rank, following, ids, start, stop) -> pa.RecordBatch:
+def settle(rank, following, ids, start, stop) -> pa.RecordBatch:
     """One row for each distinct rank pair, its first in the corpus's order, and merged later ones.
 
     Later ones are REPEATED: the same strings start earlier. A row that stands alone keeps state 0.
@@ -94,7 +94,7 @@ def _settled(rank, following, ids, start, stop) -> pa.RecordBatch:
     first = ~same
     ends = merged(ids[later], start[later], stop[later])
     lead = np.zeros(int(first.sum()), np.int32)
-    return _table(
+    return ranked_rows(
         np.r_[rank[first], mixed(ends[1].astype(np.uint64) + ends[0].astype(np.uint64) * _MORE)],
         np.r_[following[first], np.zeros(len(ends[0]), np.uint64)],
         *(np.r_[x[first], y] for x, y in zip((ids, start, stop), ends)),
@@ -127,7 +127,7 @@ def _ranked_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 back = lo - offsets[row + of]
                 found.append((rank, covered, ids[row + of], first + back, last + back + LENGTH))
         if found:
-            yield _settled(*(np.concatenate(x) for x in zip(*found)))
+            yield settle(*(np.concatenate(x) for x in zip(*found)))
 
 
 def _ranked_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,16 +149,16 @@ def _ranked_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     np.full(len(at), document), start, start + LENGTH,
                 ))
         if found:
-            yield _settled(*(np.concatenate(x) for x in zip(*found)))
+            yield settle(*(np.concatenate(x) for x in zip(*found)))
 
 
-def _pairs_settled(table: pa.Table) -> pa.Table:
+def settle_groups(table: pa.Table) -> pa.Table:
     """Decide the rows of all ranks of a group: REPEATED, or OPEN where only the first rank recurs."""
     state = table.column("state").to_numpy()
     columns = [table.column(c).to_numpy().view(np.uint64) for c in ("rank", "next")]
     columns += [table.column(c).to_numpy() for c in ("id", "start", "stop")]
     known = state == REPEATED
-    rows = pa.Table.from_batches([_settled(*(x[~known] for x in columns))])
+    rows = pa.Table.from_batches([settle(*(x[~known] for x in columns))])
     rank = rows.column("rank").to_numpy()
     again, alone = rows.column("state").to_numpy() == REPEATED, np.zeros(len(rank), bool)
     first = np.flatnonzero(~again)  # in the order of their ranks
@@ -178,36 +178,41 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     id count as copies of one document.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    anchors = texts.mapInArrow(_ranked_anchors, _ROWS)
-    settled = stored(apply_by_key(anchors, ["rank"], _pairs_settled, _ROWS), "anchor-ranks")
+    anchors = texts.mapInArrow(_ranked_anchors, RANKED)
+    settled = stored(apply_by_key(anchors, ["rank"], settle_groups, RANKED), "anchor-ranks")
     span = F.struct("start", "stop")
     open_ranges = settled.where(F.col("state") == OPEN).groupBy("id").agg(F.collect_set(span).alias("ranges"))
     # Open ranges grow with the documents, so they are shuffled at every size, never broadcast.
-    halves = texts.join(open_ranges.hint("merge"), "id").mapInArrow(_ranked_halves, _ROWS)
-    edges = apply_by_key(halves, ["rank"], _pairs_settled, _ROWS)
+    halves = texts.join(open_ranges.hint("merge"), "id").mapInArrow(_ranked_halves, RANKED)
+    edges = apply_by_key(halves, ["rank"], settle_groups, RANKED)
     found = settled.unionByName(edges).where(F.col("state") == REPEATED)
     return found.groupBy("id").agg(F.collect_set(span).alias("spans"))
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def cut_text(text: np.ndarray, spans: list[dict] | None) -> tuple[bytes, list[dict]]:
+    """The bytes of a text outside ``spans``, and these united and sorted."""
+    if not spans:
+        return text.tobytes(), []
+    ranges = np.array([(s["start"], s["stop"]) for s in spans], np.int64)
+    _, start, stop = merged(np.zeros(len(ranges), np.int64), ranges[:, 0], np.minimum(ranges[:, 1], len(text)))
+    keep = np.ones(len(text), bool)
+    for a, b in zip(start, stop):
+        keep[a:b] = False
+    return text[keep].tobytes(), [{"start": int(a), "stop": int(b)} for a, b in zip(start, stop)]
+
+
+def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From id, text and spans to id, n_bytes, n_removed, removed and kept."""
     for batch in batches:
         data, offsets = text_buffers(batch.column(1))
-        kept, removed, cuts = [], [], []
-        for row, spans in enumerate(batch.column(2).to_pylist()):
-            text = data[offsets[row] : offsets[row + 1]]
-            ranges = np.array([(s["start"], s["stop"]) for s in spans or []], np.int64).reshape(-1, 2)
-            _, start, stop = merged(np.zeros(len(ranges), np.int64), ranges[:, 0], ranges[:, 1])
-            stop = np.minimum(stop, len(text))
-            keep = np.ones(len(text), bool)
-            for a, b in zip(start, stop):
-                keep[a:b] = False
-            kept.append(text[keep].tobytes() if len(start) else text.tobytes())
-            removed.append(len(text) - len(kept[-1]))
-            cuts.append([{"start": int(a), "stop": int(b)} for a, b in zip(start, stop)])
+        cuts = [cut_text(data[a:b], s) for a, b, s in zip(offsets, offsets[1:], batch.column(2).to_pylist())]
+        sizes = np.diff(offsets)
         spans_type = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(np.diff(offsets)), pa.array(removed, pa.int64()), pa.array(cuts, spans_type),
-             pa.array(kept, pa.binary())],
+            [
+                batch.column(0), pa.array(sizes), pa.array(sizes - np.array([len(k) for k, _ in cuts], np.int64)),
+                pa.array([r for _, r in cuts], spans_type), pa.array([k for k, _ in cuts], pa.binary()),
+            ],
             ["id", "n_bytes", "n_removed", "removed", "kept"],
         )
 
@@ -221,4 +226,24 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = repeated_spans(docs, id_col, text_col)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n_bytes long, n_removed long, removed array<struct<start:long,stop:long>>, kept binary"
-    return texts.join(spans.hint("merge"), "id", "left").mapInArrow(_cut, schema)
+    return texts.join(spans.hint("merge"), "id", "left").mapInArrow(cut_spans, schema)
+
+
+def with_kept_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with the repeated strings cut out of the texts; characters cut in half go as a whole."""
+    spans = repeated_spans(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
+    place = docs.columns.index(text_col)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(batch.column(place))
+            texts = [
+                cut_text(data[a:b], s)[0].decode("utf-8", "ignore")
+                for a, b, s in zip(offsets, offsets[1:], batch.column(batch.num_columns - 1).to_pylist())
+            ]
+            columns = batch.columns[:-1]
+            columns[place] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+
+    joined = docs.join(spans.hint("merge"), docs[id_col].cast("long") == F.col("_id"), "left").drop("_id")
+    return joined.mapInArrow(cut, docs.schema)

@@ -185,6 +185,18 @@ def fit(
     return train(sample.column("_text"), toxic, sample.column("_lang").to_pylist())
 
 
+def _scores(texts: pa.Array, languages: pa.Array, net: Network) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's score and its language's threshold."""
+    data, offsets = text_buffers(texts)
+    scores = [np.zeros(0)]
+    for first, last in row_blocks(offsets):
+        at = offsets[first : last + 1]
+        buckets, starts = _buckets(data[at[0] : at[-1]], at - at[0])
+        scores.append(net.score(np.maximum.reduceat(net.responses(net.rows[buckets]), starts[:-1], axis=0)))
+    common = net.thresholds.get("", 0.5)
+    return np.concatenate(scores), np.array([net.thresholds.get(x or "", common) for x in languages.to_pylist()])
+
+
 def score_documents(
     docs: DataFrame, net: Network, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
 ) -> DataFrame:
@@ -196,19 +208,21 @@ def score_documents(
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_buffers(batch.column(1))
-            scores = []
-            for first, last in row_blocks(offsets):
-                at = offsets[first : last + 1]
-                buckets, starts = _buckets(data[at[0] : at[-1]], at - at[0])
-                pooled = np.maximum.reduceat(net.responses(net.rows[buckets]), starts[:-1], axis=0)
-                scores.append(net.score(pooled))
-            common = net.thresholds.get("", 0.5)
-            limits = [net.thresholds.get(x or "", common) for x in batch.column(2).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(scores) if scores else [], pa.float64()), pa.array(limits, pa.float64())],
-                [id_col, "score", "threshold"],
-            )
+            scores, limits = _scores(batch.column(1), batch.column(2), net)
+            columns = [batch.column(0), pa.array(scores, pa.float64()), pa.array(limits, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, [id_col, "score", "threshold"])
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(id_col, text_col, lang_col).mapInArrow(scored, f"`{id_col}` {kind}, score double, threshold double")
+
+
+def keep_clean(docs: DataFrame, net: Network, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows of ``docs`` whose score stays below their language's threshold."""
+    text, lang = docs.columns.index(text_col), docs.columns.index(lang_col)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores, limits = _scores(batch.column(text), batch.column(lang), net)
+            yield batch.filter(pa.array(scores < limits))
+
+    return docs.mapInArrow(clean, docs.schema)
