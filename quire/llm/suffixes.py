@@ -184,7 +184,7 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     open_ranges = settled.where(F.col("state") == OPEN).groupBy("id").agg(F.collect_set(span).alias("ranges"))
     # Open ranges grow with the documents, so they are shuffled at every size, never broadcast.
     halves = texts.join(open_ranges.hint("merge"), "id").mapInArrow(_ranked_halves, RANKED)
-    edges = apply_by_key(halves, ["rank"], settle_groups, RANKED)
+    edges = stored(apply_by_key(halves, ["rank"], settle_groups, RANKED).where(F.col("state") == REPEATED), "edge-ranks")
     found = settled.unionByName(edges).where(F.col("state") == REPEATED)
     return found.groupBy("id").agg(F.collect_set(span).alias("spans"))
 

@@ -18,12 +18,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+# Spark's setting that drops an execution's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written to the session's shared folder and read back, so that a lost executor
-    costs one step and later readers do not compute it again."""
-    path = work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    costs one step and later readers do not compute it again. Once the table is written,
+    nothing needs the shuffle files behind it, and they go."""
+    spark = df.sparkSession
+    path, before = work_folder(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def apply_by_key(df: DataFrame, keys: list[str], function: Callable, schema: str) -> DataFrame:
