@@ -87,7 +87,7 @@ def settle(rank, following, ids, start, stop) -> pa.RecordBatch:
     """
     order = np.lexsort((start, ids, following, rank))
     rank, following, ids, start, stop = (x[order] for x in (rank, following, ids, start, stop))
-    same = np.r_[False, (rank[1:] == rank[:-1]) & (following[1:] == following[:-1])]
+    same = np.r_[False, (rank[1:] == rank[:-1]) & (following[1:] == following[:-1])][: len(rank)]
     leader = np.maximum.accumulate(np.where(same, 0, np.arange(len(rank))))
     # Copies of one row have the same place; neither starts before the other.
     later = same & ((ids != ids[leader]) | (start != start[leader]))
