@@ -131,7 +131,7 @@ def _ranked_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _ranked_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rank pairs of every position in a document's open ranges."""
+    """The rank pair, as one number, of every position in a document's open ranges."""
     for batch in batches:
         ids, (data, offsets) = batch.column(0).to_numpy(), text_buffers(batch.column(1))
         ranges = batch.column(2).to_pylist()
@@ -144,12 +144,24 @@ def _ranked_halves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     continue
                 prefix, at = Prefix.of(part), np.arange(len(part) - LENGTH + 1)
                 start = at + span["start"]
-                found.append((
-                    mixed(prefix.hash(at, at + HALF)), mixed(prefix.hash(at + HALF, at + LENGTH)),
-                    np.full(len(at), document), start, start + LENGTH,
-                ))
+                ranks = mixed(prefix.hash(at, at + HALF)), mixed(prefix.hash(at + HALF, at + LENGTH))
+                found.append((mixed(ranks[0] + ranks[1] * _MORE), np.full(len(at), document), start))
         if found:
-            yield settle(*(np.concatenate(x) for x in zip(*found)))
+            rank, document, start = (np.concatenate(x) for x in zip(*found))
+            rows = settle(rank, np.zeros(len(rank), np.uint64), document, start, start + LENGTH)
+            stop = np.where(rows.column("state").to_numpy() == REPEATED, rows.column("stop").to_numpy(), 0)
+            columns = [*(rows.column(c) for c in ("rank", "id", "start")), pa.array(stop)]
+            yield pa.RecordBatch.from_arrays(columns, ["rank", "id", "start", "stop"])
+
+
+def _edges_settled(table: pa.Table) -> pa.Table:
+    """The repeated ranges among single positions (stop 0) and ranges already known."""
+    rank, ids, start, stop = (table.column(c).to_numpy() for c in ("rank", "id", "start", "stop"))
+    one = stop == 0
+    rows = settle(rank[one].view(np.uint64), np.zeros(int(one.sum()), np.uint64), ids[one], start[one], start[one] + LENGTH)
+    later = rows.column("state").to_numpy() == REPEATED
+    columns = [np.r_[rows.column(c).to_numpy()[later], x[~one]] for c, x in (("id", ids), ("start", start), ("stop", stop))]
+    return pa.table(dict(zip(("id", "start", "stop"), merged(*columns))))
 
 
 def settle_groups(table: pa.Table) -> pa.Table:
@@ -183,9 +195,11 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     span = F.struct("start", "stop")
     open_ranges = settled.where(F.col("state") == OPEN).groupBy("id").agg(F.collect_set(span).alias("ranges"))
     # Open ranges grow with the documents, so they are shuffled at every size, never broadcast.
-    halves = texts.join(open_ranges.hint("merge"), "id").mapInArrow(_ranked_halves, RANKED)
-    edges = stored(apply_by_key(halves, ["rank"], settle_groups, RANKED).where(F.col("state") == REPEATED), "edge-ranks")
-    found = settled.unionByName(edges).where(F.col("state") == REPEATED)
+    halves = texts.join(open_ranges.hint("merge"), "id").mapInArrow(
+        _ranked_halves, "rank long, id long, start long, stop long"
+    )
+    edges = stored(apply_by_key(halves, ["rank"], _edges_settled, "id long, start long, stop long"), "edge-ranks")
+    found = settled.where(F.col("state") == REPEATED).select("id", "start", "stop").unionByName(edges)
     return found.groupBy("id").agg(F.collect_set(span).alias("spans"))
 
 
