@@ -8,6 +8,8 @@ spelled out as Unicode properties below.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,8 @@ _WORD_CHAR = r"[\p{L}\p{N}_]"
 # Unicode white space plus the information separators U+001C..U+001F.
 _SPACE = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 
-_TAGS_RE = r"\[(?:microform|illustrated|a novel|plates)\]"
-_VOLUME_WORDS_RE = (
-    rf"(?<!{_WORD_CHAR})(?:n|nos|ed|vol|vols|volume|volumes)(?!{_WORD_CHAR})"
-)
+_TAGS_RE = "|".join(re.escape(tag) for tag in FORMAT_TAGS)
+_VOLUME_WORDS_RE = rf"(?<!{_WORD_CHAR})(?:{'|'.join(VOLUME_WORDS)})(?!{_WORD_CHAR})"
 # One to four decimal digits, optionally a hyphen (spaces around it) and another run.
 _NUMBERS_RE = r"\p{Nd}{1,4}(?: *- *\p{Nd}{1,4})?"
 

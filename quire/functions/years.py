@@ -11,12 +11,17 @@ Each kind is one capture group of a single pattern, so three aligned
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quire.schema import EXPORT_YEAR_BOUNDS, MIN_YEAR_FLOOR
 
-YEAR_MENTION_RE = r"c(?:a\.?|irca|) ?([0-9]{4})|([0-9]{4})\?|([0-9]{4})"
+CIRCA_SPELLINGS = ["circa", "ca.", "ca", "c"]
+_YEAR = "([0-9]{4})"
+_CIRCA = "|".join(re.escape(spelling) for spelling in CIRCA_SPELLINGS)
+YEAR_MENTION_RE = "|".join([f"(?:{_CIRCA}) ?{_YEAR}", rf"{_YEAR}\?", _YEAR])
 
 MENTION_KINDS = ["circa_date", "question_date", "unqualified_date"]
 

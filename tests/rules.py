@@ -69,45 +69,84 @@ def prefix_of(file_name: str) -> str:
     return stem
 
 
-_WS = "[\\s\x1c-\x1f]"
+TAGS = ("[microform]", "[illustrated]", "[a novel]", "[plates]")
+DROPPED_WORDS = {"n", "nos", "ed", "vol", "vols", "volume", "volumes"}
 
 
-def strip_metadata(t):
-    if t is None:
-        return None
-    s = t.lower()
-    s = re.sub(r"\[(?:microform|illustrated|a novel|plates)\]", "", s)
-    s = re.sub(r"(?<![^\W])(?:n|nos|ed|vol|vols|volume|volumes)(?![^\W])", "", s)
-    s = re.sub(r"\d{1,4}(?: *- *\d{1,4})?", "", s)
-    s = re.sub(r"\s{2,}", " ", s)
-    return s.strip()
+def _digits(text, at):
+    """End of the run of at most four digits that starts at ``at``."""
+    end = at
+    while end < min(len(text), at + 4) and text[end].isdecimal():
+        end += 1
+    return end
 
 
-def normalize(t):
-    if t is None:
+def strip_metadata(title):
+    """Walk the title: skip tags, then volume words, then numbers and their ranges."""
+    if title is None:
         return None
-    s = re.sub(r"&amp;|&", "and", t)
-    s = re.sub(r"['`]", "", s)
-    s = re.sub(r"[^a-zA-Z0-9]", " ", s)
-    s = re.sub(r" {2,}", " ", s)
-    return s.strip().lower()
-
-
-def clean_title(t):
-    return normalize(strip_metadata(t))
+    text, left, at = title.lower(), "", 0
+    while at < len(text):
+        tag = next((t for t in TAGS if text.startswith(t, at)), "")
+        left += "" if tag else text[at]
+        at += len(tag) or 1
+    words, word = [], ""
+    for char in left + "\0":
+        if char.isalnum() or char == "_":
+            word += char
+        else:
+            words += ["" if word in DROPPED_WORDS else word, char]
+            word = ""
+    text, left, at = "".join(words)[:-1], "", 0
+    while at < len(text):
+        end = _digits(text, at)
+        if end == at:
+            left, at = left + text[at], at + 1
+            continue
+        after = end + len(text[end:]) - len(text[end:].lstrip(" "))
+        if text[after : after + 1] == "-":
+            second = after + 1 + len(text[after + 1 :]) - len(text[after + 1 :].lstrip(" "))
+            end = max(end, _digits(text, second)) if _digits(text, second) > second else end
+        at = end
+    result, gap = "", ""
+    for char in left + "\0":
+        if char.isspace():
+            gap += char
+        else:
+            result, gap = result + (" " if len(gap) > 1 else gap) + char, ""
+    return result[:-1].strip()
 
 
-_YEAR = re.compile(r"c(?:a\.?|irca|) ?([0-9]{4})|([0-9]{4})\?|([0-9]{4})")
+def clean_title(title):
+    """The words of a stripped title: ASCII letters and digits, everything else parts them."""
+    if title is None:
+        return None
+    text = strip_metadata(title).replace("&amp;", "&").replace("&", "and")
+    kept = [c if c.isascii() and c.isalnum() else " " for c in text if c not in "'`"]
+    return " ".join("".join(kept).split()).lower()
 
 
 def year_mentions(date):
-    if date is None:
-        return []
-    out = []
-    for m in _YEAR.finditer(date):
-        c, q, u = m.groups()
-        out.append((int(c) if c else None, int(q) if q else None, int(u) if u else None))
-    return out
+    """Read the date from left to right: circa years, questioned years, then any four digits."""
+    found, at, text = [], 0, date or ""
+
+    def year(place):
+        part = text[place : place + 4]
+        return int(part) if len(part) == 4 and part.isascii() and part.isdigit() else None
+
+    while at < len(text):
+        heads = [h + gap for h in ("circa", "ca.", "ca", "c") for gap in (" ", "") if text.startswith(h + gap, at)]
+        head = next((h for h in heads if year(at + len(h)) is not None), None)
+        if head:
+            found.append((year(at + len(head)), None, None))
+            at += len(head) + 4
+        elif year(at) is not None:
+            asked = text[at + 4 : at + 5] == "?"
+            found.append((None, year(at), None) if asked else (None, None, year(at)))
+            at += 5 if asked else 4
+        else:
+            at += 1
+    return found
 
 
 def year_span(date):
