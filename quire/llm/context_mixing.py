@@ -1,14 +1,14 @@
 """Scoring texts with an online logistic mix of hashed-context bit predictors.
 
-Bytes are predicted bit by bit. One predictor for each context length from 0 to 5 bytes holds
-the bits seen after that context, in a hashed table; their predictions are mixed in the
-logistic domain by weights that a gate selects from the bit's place and the number of contexts
-known, and an adaptive table refines the result by what came true at such probabilities.
-
-A byte's cost depends on it and the five before only. So the corpus is gathered as counts of
-6-byte strings, which Spark adds up over all training texts; the tables, the weights and the
-refinement are learned from these counts, and a block of text is scored by its distinct
-strings. Word counts for the unigram baseline are gathered in the same way.
+Bytes are predicted bit by bit. One predictor for each context length from 0 to 5 bytes, and one
+for the word so far, holds the bits seen after that context, in a hashed table; their predictions
+are mixed in the logistic domain by weights that a gate selects from the bit's place and the number
+of contexts known, and an adaptive table refines the result by what came true at such probabilities.
+
+A byte's cost depends on it, the five before and the word so far only. So the corpus is gathered as
+counts of 6-byte strings marked with a hash of that word, which Spark adds up over all training
+texts; the tables, the weights and the refinement are learned from these counts, and a block of text
+is scored by its distinct strings. Word counts for the unigram baseline are gathered in the same way.
 """
 
 from __future__ import annotations
@@ -21,14 +21,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quire.llm.buffers import LOWER_CASE, find_words, mixed, row_blocks, text_buffers
+from quire.llm.buffers import IS_SPACE, LOWER_CASE, Prefix, find_words, mixed, row_blocks, text_buffers
 from quire.llm.tables import stored
 
 BLOCK_BYTES = 1 << 21
 ORDERS = 6
-SLOT_BITS = 20  # of each predictor's table; longer contexts share slots when a corpus has more
+PREDICTORS = ORDERS + 1  # the last one's context is the word so far
+SLOT_BITS = 22  # of each predictor's table; longer contexts share slots when a corpus has more
 END = 0xFF  # never occurs in UTF-8: stands for the end of a text and for what lies before it
 STRINGS_PER_TABLE = 1 << 21
+SLICE = 1 << 16  # slots in a row of a table, so that tables of many tasks are summed a slice at a time
+UNSEEN = np.float32(0.05)  # added to the bits seen of either kind
 STEPS = 33  # of probability in the refining table
 # Word counts that every scoring task holds; rarer words are looked up by a join.
 FREQUENT_WORDS = 1 << 19
@@ -46,12 +49,17 @@ class Model(NamedTuple):
 
 
 def byte_strings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Every byte, lower-cased, with the five before it, as one number; each text is followed by its end."""
+    """Every byte, lower-cased, as one number with the five before it and 16 bits that stand for
+    the letters of its word before it; each text is followed by its end."""
     rows, before = len(offsets) - 1, ORDERS - 1
     starts = offsets + ORDERS * np.arange(rows + 1)  # a row has five ends, its text, and another end
     line = np.full(starts[-1], END, np.uint8)
     line[np.arange(len(data)) + np.repeat(ORDERS * np.arange(rows) + before, np.diff(offsets))] = LOWER_CASE[data]
-    strings = np.zeros(max(0, len(line) - before), np.uint64)
+    place = np.arange(len(line) + 1)
+    begins = np.zeros(len(line) + 1, np.int64)  # of the word that the bytes before a place end in
+    np.maximum.accumulate(np.where(IS_SPACE[line] | (line == END), place[1:], 0), out=begins[1:])
+    word = mixed(Prefix.of(line).hash(begins, place))[before:-1]
+    strings = word & np.uint64(0xFFFF << 48)
     for back in range(ORDERS):
         strings |= line[before - back : len(line) - back].astype(np.uint64) << np.uint64(8 * back)
     wanted = np.ones(len(strings), bool)
@@ -87,8 +95,10 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def slots_of(strings: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.ndarray]]]:
     """For each bit of the strings' last bytes: its place, its value, and every predictor's slot."""
-    byte, context = strings & np.uint64(0xFF), strings >> np.uint64(8)
-    names = [mixed((context & np.uint64((1 << 8 * order) - 1)) + np.uint64(order << 56)) for order in range(ORDERS)]
+    byte, context, word = strings & np.uint64(0xFF), strings >> np.uint64(8), strings >> np.uint64(48)
+    contexts = [context & np.uint64((1 << 8 * order) - 1) for order in range(ORDERS)]
+    contexts.append(word << np.uint64(8) | context & np.uint64(0xFF))
+    names = [mixed(context + np.uint64(kind << 56)) for kind, context in enumerate(contexts)]
     for place in range(8):
         node = (byte >> np.uint64(8 - place)) | np.uint64(1 << place)
         bit = (byte >> np.uint64(7 - place)) & np.uint64(1)
@@ -99,8 +109,8 @@ def slots_of(strings: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.nda
 
 
 def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bits seen by each predictor, as one row for each table."""
-    seen = np.zeros((2, ORDERS, 1 << SLOT_BITS), np.uint32)
+    """Bits seen by each predictor, as slices of its two tables."""
+    seen = np.zeros((2, PREDICTORS, 1 << SLOT_BITS), np.uint32)
     for batch in batches:
         strings, counts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.uint32)
         for _, bit, slots in slots_of(strings):
@@ -109,16 +119,14 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for order, slot in enumerate(slots):
                     np.add.at(seen[value, order], slot[some], counts[some])
     if seen.any():
-        for value in (0, 1):
-            for order in range(ORDERS):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([value * ORDERS + order], pa.int32()), pa.array([seen[value, order].tobytes()], pa.binary())],
-                    ["part", "counts"],
-                )
+        for part, counts in enumerate(seen.reshape(-1, SLICE)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["part", "counts"]
+            )
 
 
 def _summed(table: pa.Table) -> pa.Table:
-    total = np.zeros(1 << SLOT_BITS, np.uint32)
+    total = np.zeros(SLICE, np.uint32)
     for row in table.column("counts"):
         total += np.frombuffer(row.as_buffer(), np.uint32)
     return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
@@ -126,12 +134,12 @@ def _summed(table: pa.Table) -> pa.Table:
 
 def stretched(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """The log-odds of a one after such counts; 0 where nothing was seen."""
-    return np.log(ones.astype(np.float32) + np.float32(0.2)) - np.log(zeros.astype(np.float32) + np.float32(0.2))
+    return np.log(ones.astype(np.float32) + UNSEEN) - np.log(zeros.astype(np.float32) + UNSEEN)
 
 
 def mix(inputs: np.ndarray, place: int, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gates of (predictors, bits) log-odds, and their weighted sums."""
-    gate = place * (ORDERS + 1) + np.count_nonzero(inputs, axis=0)
+    gate = place * (PREDICTORS + 1) + np.count_nonzero(inputs, axis=0)
     return gate, np.clip(np.einsum("on,no->n", inputs, weights[gate]), -12, 12)
 
 
@@ -140,17 +148,21 @@ def _step_of(total: np.ndarray) -> np.ndarray:
 
 
 def _learner(zeros, ones):
-    """An Arrow function that learns weights online, string after string, and what came true."""
+    """An Arrow function that learns weights online, block after block of strings, and what came true.
+
+    Each step is scaled by the curvature met so far, since the predictors agree much of the time.
+    """
     zero_counts, one_counts = zeros, ones
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.full((8 * (ORDERS + 1), ORDERS), 0.3, np.float32)
+        weights = np.full((8 * (PREDICTORS + 1), PREDICTORS), 1 / PREDICTORS)
+        curves = np.tile(50.0 * np.eye(PREDICTORS), (len(weights), 1, 1))
         refined = np.zeros((8, STEPS, 2))
         seen = 0
         for batch in batches:
             all_strings, all_counts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            for at in range(0, len(all_strings), 4096):
-                strings, counts = all_strings[at : at + 4096], all_counts[at : at + 4096].astype(np.float32)
+            for at in range(0, len(all_strings), 8192):
+                strings, counts = all_strings[at : at + 8192], all_counts[at : at + 8192].astype(np.float32)
                 seen += len(strings)
                 for place, bit, slots in slots_of(strings):
                     # A string is predicted as if this one occurrence had not been counted.
@@ -159,11 +171,12 @@ def _learner(zeros, ones):
                         for o, s in enumerate(slots)
                     ])
                     gate, total = mix(inputs, place, weights)
-                    error = (bit - 1 / (1 + np.exp(-total))) * counts
-                    use = np.bincount(gate, counts, len(weights))
-                    for order in range(ORDERS):
-                        push = np.bincount(gate, error * inputs[order], len(weights))
-                        weights[:, order] += 0.3 * push / np.maximum(use, 1)
+                    chance = 1 / (1 + np.exp(-total))
+                    for chosen in np.unique(gate):
+                        here = gate == chosen
+                        known, times, even = inputs[:, here], counts[here], chance[here]
+                        curves[chosen] += (known * np.maximum(even * (1 - even), 1e-3) * times) @ known.T
+                        weights[chosen] += np.linalg.solve(curves[chosen], known @ ((bit[here] - even) * times))
                     np.add.at(refined, (place, _step_of(total), bit.astype(np.int64)), counts)
         if seen:
             yield pa.RecordBatch.from_arrays(
@@ -180,27 +193,28 @@ def fit(strings: DataFrame) -> Model:
     parts = 1 + strings.count() // STRINGS_PER_TABLE
     few = strings.select("key", "n").coalesce(parts)
     rows = few.mapInArrow(_tables, "part int, counts binary").groupBy("part").applyInArrow(_summed, "part int, counts binary")
-    tables = np.zeros((2 * ORDERS, 1 << SLOT_BITS), np.uint32)
-    for row in rows.toLocalIterator():  # 12 rows of 4 MB
-        tables[row["part"]] = np.frombuffer(row["counts"], np.uint32)
-    zeros, ones = tables[:ORDERS], tables[ORDERS:]
+    tables = np.zeros((2 * PREDICTORS, 1 << SLOT_BITS), np.uint32)
+    slices = tables.reshape(-1, SLICE)
+    for row in rows.toLocalIterator():  # 256 KB each, 235 MB in all
+        slices[row["part"]] = np.frombuffer(row["counts"], np.uint32)
+    zeros, ones = tables[:PREDICTORS], tables[PREDICTORS:]
     sent = [context.broadcast(x) for x in (zeros, ones)]
     learned = few.mapInArrow(_learner(*sent), "seen long, weights binary, refined binary").collect()  # a row for each part
     for x in sent:
         x.unpersist()
     if not learned:
-        return Model(zeros, ones, np.zeros((8 * (ORDERS + 1), ORDERS), np.float32), np.zeros((8, STEPS, 2)))
+        return Model(zeros, ones, np.zeros((8 * (PREDICTORS + 1), PREDICTORS), np.float32), np.zeros((8, STEPS, 2)))
     shares = [row["seen"] for row in learned]
-    weights = np.average([np.frombuffer(r["weights"], np.float32) for r in learned], axis=0, weights=shares)
+    weights = np.average([np.frombuffer(r["weights"]) for r in learned], axis=0, weights=shares)
     refined = np.sum([np.frombuffer(r["refined"]) for r in learned], axis=0)
-    return Model(zeros, ones, weights.reshape(-1, ORDERS).astype(np.float32), refined.reshape(8, STEPS, 2))
+    return Model(zeros, ones, weights.reshape(-1, PREDICTORS).astype(np.float32), refined.reshape(8, STEPS, 2))
 
 
 def bits_of(strings: np.ndarray, log_odds: np.ndarray, weights: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """The cost in bits of the last byte of each string."""
     cost = np.zeros(len(strings))
     for place, bit, slots in slots_of(strings):
-        _, total = mix(np.stack([log_odds[o][s] for o, s in enumerate(slots)]), place, weights)
+        _, total = mix(np.stack([log_odds[o][s] for o, s in enumerate(slots)]).astype(np.float32), place, weights)
         chance = (1 / (1 + np.exp(-total)) + chances[place, _step_of(total)]) / 2
         cost -= np.log2(np.where(bit > 0, chance, 1 - chance))
     return cost
@@ -275,7 +289,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     keys = frequent.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
     chances = (model.refined[..., 1] + 0.5) / (model.refined.sum(axis=-1) + 1)
-    sent = spark.sparkContext.broadcast((stretched(model.zeros, model.ones), model.weights, chances))
+    log_odds = np.stack([stretched(*counts).astype(np.float16) for counts in zip(model.zeros, model.ones)])
+    sent = spark.sparkContext.broadcast((log_odds, model.weights, chances))
     common = spark.sparkContext.broadcast((keys[order], frequent.column("value").to_numpy()[order]))
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"), F.col(id_col).alias("id"))
     schema = (
