@@ -33,6 +33,12 @@ def split_fields(text: Column, delimiter: str) -> Column:
     )
 
 
+def quotes_closed(text: Column, delimiter: str) -> Column:
+    """Whether every quoted field of a text ends in it: then its fields leave nothing over."""
+    field, d = _patterns(delimiter)
+    return F.regexp_replace(F.concat(F.lit(delimiter), text), rf"(?s){d}{field}", "") == ""
+
+
 _QUOTED_PARTS_RE = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 

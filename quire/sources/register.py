@@ -2,18 +2,18 @@
 
 A delivery is the lines of one (file_name, delivered_at) in line_no order. Its
 first line is the CSV header; a quoted value may hold commas and newlines, so a
-record can span several physical lines. Whether a line starts a new record
-depends only on how many quote characters came before it in the delivery: an
-even count means the line starts outside quotes. That count is a running total,
-computed per bucket of lines so one huge delivery never lands in a single task.
+record can span several physical lines. A line starts a new record unless it starts inside
+a quoted value. Each line alone tells where it ends, inside or outside quotes,
+for either start; chaining these answers gives every line's start. They are
+chained per bucket of lines, so one huge delivery never lands in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quire.functions.delimited import split_fields, unquote
+from quire.functions.delimited import quotes_closed, split_fields, unquote
 from quire.operators.ordering import DEFAULT_BUCKET_BITS
 from quire.schema import REGISTER_CREATOR_HEADER, REGISTER_HEADERS, REGISTER_RAW_COLUMNS
 
@@ -34,39 +34,68 @@ def clean_physical_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", line)
 
 
+def _chain_quotes(rows: DataFrame, before: WindowSpec) -> DataFrame:
+    """Add _from_outside and _from_inside: whether a row starts inside quotes (1 or 0) when its
+    window starts outside or inside them.
+
+    _outside and _inside say where the row itself ends for either start. Where these agree the
+    state is fixed, whatever came before; a row where both are the other way round turns it over.
+    """
+    turned = F.coalesce(F.sum((F.col("_outside") > F.col("_inside")).cast("int")).over(before), F.lit(0)) % 2
+    fixed = F.when(F.col("_outside") == F.col("_inside"), (F.col("_outside") + F.col("_turned")) % 2)
+    chained = rows.withColumn("_turned", turned).withColumn("_fixed", F.last(fixed, ignorenulls=True).over(before))
+    return chained.withColumns(
+        {
+            name: (F.coalesce("_fixed", F.lit(start)) + F.col("_turned")) % 2
+            for start, name in enumerate(["_from_outside", "_from_inside"])
+        }
+    ).drop("_turned", "_fixed")
+
+
 def _record_numbers(cleaned: DataFrame, bits: int) -> DataFrame:
-    """Add _start, record_no, _data_start and _data_count to delivery lines in one shuffle.
+    """Add _start, _open, record_no, _data_start and _data_count to delivery lines in one shuffle.
 
     Lines are numbered within (delivery, bucket of line numbers). Inside a bucket
-    the quote count before each line is known only relative to the bucket start,
-    so every line gets its record-start flags and running counts for both
-    possible parities of the quotes before the bucket. A small per-bucket table
-    then fixes each bucket's real parity and its record offsets from the
-    buckets before it, and each line picks the matching variant.
+    it is not known yet whether the bucket starts inside quotes, so every line
+    gets its record-start flags and running counts for both cases. A small
+    per-bucket table then settles each bucket's case and its record offsets from
+    the buckets before it, and each line picks the matching variant. _open marks
+    lines that end inside quotes.
     """
     bucket = "_bucket"
-    quotes = F.length("line") - F.length(F.replace(F.col("line"), F.lit('"'), F.lit("")))
-    staged = cleaned.withColumn(bucket, F.shiftright(F.col("line_no"), bits)).withColumn("_q", quotes.cast("long"))
+    line = F.coalesce("line", F.lit(""))
+    staged = cleaned.withColumn(bucket, F.shiftright(F.col("line_no"), bits)).withColumns(
+        {
+            "_outside": (~quotes_closed(line, ",")).cast("int"),
+            "_inside": (~quotes_closed(F.concat(F.lit('"'), line), ",")).cast("int"),
+        }
+    )
     in_bucket = Window.partitionBy(*DELIVERY, bucket)
     ordered = in_bucket.orderBy("line_no")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     upto = ordered.rowsBetween(Window.unboundedPreceding, 0)
-    parity = F.pmod(F.coalesce(F.sum("_q").over(before), F.lit(0)), F.lit(2))
     data_line = ((F.col("line") != "") & (F.col("line_no") > 0)).cast("long")
-    flagged = staged.withColumn("_p", parity).withColumns(
+
+    def end(start: str) -> Column:
+        return F.when(F.col(start) == 0, F.col("_outside")).otherwise(F.col("_inside"))
+
+    flagged = _chain_quotes(staged, before).withColumns(
         {
-            "_s0": (F.col("_p") == 0).cast("long"),
-            "_s1": (F.col("_p") == 1).cast("long"),
+            "_s0": (F.col("_from_outside") == 0).cast("long"),
+            "_s1": (F.col("_from_inside") == 0).cast("long"),
+            "_e0": end("_from_outside"),
+            "_e1": end("_from_inside"),
         }
     ).withColumns({"_d0": F.col("_s0") * data_line, "_d1": F.col("_s1") * data_line})
     counts = ["_s0", "_s1", "_d0", "_d1"]
-    running = flagged.withColumns({f"_r{c}": F.sum(c).over(upto) for c in counts}).withColumns(
-        {f"_t{c}": F.sum(c).over(in_bucket) for c in counts + ["_q"]}
+    running = flagged.withColumns({f"_r{c}": F.sum(c).over(upto) for c in counts})
+    totals = running.groupBy(*DELIVERY, bucket).agg(
+        *[F.sum(c).alias(f"_t{c}") for c in counts],
+        F.max_by("_e0", "line_no").alias("_outside"),
+        F.max_by("_e1", "line_no").alias("_inside"),
     )
-    totals = running.groupBy(*DELIVERY, bucket).agg(*[F.max(f"_t{c}").alias(f"_t{c}") for c in counts + ["_q"]])
     earlier = Window.partitionBy(*DELIVERY).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-    with_parity = totals.withColumn("_e", F.pmod(F.coalesce(F.sum("_t_q").over(earlier), F.lit(0)), F.lit(2)))
-    chosen = with_parity.withColumns(
+    chosen = _chain_quotes(totals, earlier).withColumn("_e", F.col("_from_outside")).withColumns(
         {
             "_ts": F.when(F.col("_e") == 0, F.col("_t_s0")).otherwise(F.col("_t_s1")),
             "_td": F.when(F.col("_e") == 0, F.col("_t_d0")).otherwise(F.col("_t_d1")),
@@ -80,13 +109,14 @@ def _record_numbers(cleaned: DataFrame, bits: int) -> DataFrame:
         F.coalesce(F.sum("_td").over(earlier), F.lit(0)).alias("_od"),
     )
     joined = running.join(offsets, [*DELIVERY, bucket], "inner")
-    even = F.col("_e") == 0
+    outside = F.col("_e") == 0
     return joined.select(
         *cleaned.columns,
-        F.when(even, F.col("_s0")).otherwise(F.col("_s1")).alias("_start"),
-        (F.col("_or") + F.when(even, F.col("_r_s0")).otherwise(F.col("_r_s1"))).alias("record_no"),
-        F.when(even, F.col("_d0")).otherwise(F.col("_d1")).alias("_data_start"),
-        (F.col("_od") + F.when(even, F.col("_r_d0")).otherwise(F.col("_r_d1"))).alias("_data_count"),
+        F.when(outside, F.col("_s0")).otherwise(F.col("_s1")).alias("_start"),
+        F.when(outside, F.col("_e0")).otherwise(F.col("_e1")).alias("_open"),
+        (F.col("_or") + F.when(outside, F.col("_r_s0")).otherwise(F.col("_r_s1"))).alias("record_no"),
+        F.when(outside, F.col("_d0")).otherwise(F.col("_d1")).alias("_data_start"),
+        (F.col("_od") + F.when(outside, F.col("_r_d0")).otherwise(F.col("_r_d1"))).alias("_data_count"),
     )
 
 
@@ -97,14 +127,16 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     record_no (1-based order among all records, the header is 1), position
     (0-based order among non-blank data records, null for the header and blank
     records), blank (the record is an empty line) and text (its lines joined by
-    newlines).
+    newlines). A quote that is never closed runs to the delivery's end and is closed there.
     """
     numbered = _record_numbers(clean_physical_lines(lines), LINE_BUCKET_BITS)
     grouped = numbered.groupBy(*DELIVERY, "record_no").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("_lines"),
         F.max(F.when(F.col("_data_start") == 1, F.col("_data_count") - 1)).alias("position"),
+        F.max_by("_open", "line_no").alias("_open"),
     )
-    text = F.array_join(F.col("_lines.line"), "\n")
+    closing = F.when(F.col("_open") == 1, F.lit('"')).otherwise(F.lit(""))
+    text = F.concat(F.array_join(F.col("_lines.line"), "\n"), closing)
     return grouped.select(
         *DELIVERY,
         "record_no",
@@ -114,7 +146,7 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_values(text: F.Column) -> F.Column:
+def parse_values(text: Column) -> Column:
     """The CSV values of one record, quotes removed, as array<string> ('' kept)."""
     return F.transform(split_fields(text, ","), unquote)
 
@@ -150,7 +182,7 @@ def read_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     valid_headers = checks.where("valid").select(*DELIVERY, "header")
     joined = data.join(valid_headers, DELIVERY, "inner")
 
-    def value(name: str) -> F.Column:
+    def value(name: str) -> Column:
         idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
         return F.nullif(F.get(F.col("_values"), idx - 1), F.lit(""))
 

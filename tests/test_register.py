@@ -1,4 +1,6 @@
 import collections
+import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 from quire.operators import register as reg
 from quire.plans import register as plan
 from quire.plans import register_queries as rq
+from quire.schema import REGISTER_HEADERS
 from quire.sources import register as src
 from quire.sources import tables
 from tests import rules
@@ -62,8 +65,6 @@ def _lines(spark, rows):
 
 
 def test_multiline_values_bom_and_blank_lines(spark):
-    import datetime as dt
-
     t = dt.datetime(2025, 5, 1, 12, 0)
     head = "﻿Register Year,Register Block,Page in PDF,Line number,Publisher,Book Title,creator\r"
     # Made-up transcription lines for the test.
@@ -82,8 +83,6 @@ def test_multiline_values_bom_and_blank_lines(spark):
 
 
 def test_header_check_lists_missing_and_extra(spark):
-    import datetime as dt
-
     lines = _lines(spark, [
         ("b.csv", dt.datetime(2025, 1, 1), 0, ",Register Block,Page in PDF,Line no,Book Title,Publisher,Notes"),
     ])
@@ -95,8 +94,6 @@ def test_header_check_lists_missing_and_extra(spark):
 
 
 def test_upsert_replaces_whole_files_and_ignores_late_deliveries(spark):
-    import datetime as dt
-
     cols = plan.CURRENT_COLUMNS
     def row(name, pos, day, title):
         return (name, pos, dt.datetime(2025, 1, day), f"x:{pos}", "x", "1", "1", str(pos), title, None, None, title.lower())
@@ -119,8 +116,6 @@ def test_upsert_query_equals_current_register(spark, small):
 
 
 def test_quality_checks(spark):
-    import datetime as dt
-
     schema = "file_name string, position int, delivered_at timestamp, id string, register string, block string, page string, line string, title string, publisher string, creator string, clean_title string"
     t = dt.datetime(2025, 1, 1)
     rows = spark.createDataFrame([
@@ -138,8 +133,6 @@ def test_quality_checks(spark):
 
 
 def test_header_only_newest_delivery_empties_the_file(spark):
-    import datetime as dt
-
     head = "Register Year,Register Block,Page in PDF,Line number,Book Title,Publisher"
     # Made-up deliveries for the test: an older one with an entry, a newer one with the header only.
     lines = _lines(spark, [
@@ -152,3 +145,27 @@ def test_header_only_newest_delivery_empties_the_file(spark):
     merged = reg.upsert_deliveries(empty, rows, checks.where("valid").select("file_name", "delivered_at"))
     assert merged.count() == 0
     assert plan.current_register(lines).count() == 0
+
+
+def test_stray_doubled_and_unclosed_quotes(spark, monkeypatch):
+    # Made-up transcriptions for the test, with quotes wherever a value can hold them.
+    monkeypatch.setattr(src, "LINE_BUCKET_BITS", 1)
+    values = ['The 6" gun', '"a, ""b"""', '"two\nlines"', '"x\n""\n"', 'a"b"', "", '""', '"end" tail', '"\n,\n"']
+    draw = random.Random(4)
+    deliveries = {}
+    for number in range(30):
+        records = [",".join(draw.choice(values) for _ in REGISTER_HEADERS) for _ in range(6)]
+        if number % 5 == 0:
+            records.append('1863b,1,"never closed')
+            records.append("1,2")
+        deliveries[f"{number}.csv"] = "\n".join([",".join(REGISTER_HEADERS), *records]).split("\n")
+    t = dt.datetime(2025, 1, 1)
+    lines = _lines(spark, [(name, t, no, line) for name, text in deliveries.items() for no, line in enumerate(text)])
+    found = {}
+    for row in src.assemble_records(lines).where("position is not null").select(
+        "file_name", "position", src.parse_values(F.col("text")).alias("values")
+    ).collect():
+        found.setdefault(row.file_name, {})[row.position] = row["values"]
+    for name, text in deliveries.items():
+        _, expected = rules.parse_delivery(text)
+        assert [found[name][k] for k in sorted(found[name])] == expected
