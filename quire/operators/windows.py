@@ -5,22 +5,22 @@ window when its span overlaps year +/- reach (see ``years.window_reach``); a
 window with a null year collects the undated records. A record may fall in
 several windows, or none.
 
-The windows table is configuration and small, so it is broadcast, after its
-size has been checked. Above the bound the interval join becomes an exact
-equi-join on year bins instead.
+Records and windows meet in an exact equi-join on year bins, whatever their
+numbers; the planner broadcasts the windows when they are small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions import years
 
-# Most windows broadcast to every task; larger window tables use the binned join.
-MAX_BROADCAST_WINDOWS = 10_000
-# Width of the year bins of the fallback join, as a power of two.
-YEAR_BIN_BITS = 6
+# Most rows of a small table that get a broadcast hint.
+MAX_BROADCAST_ROWS = 10_000
+# Width of the year bins of the window join, as a power of two.
+YEAR_BIN_BITS = 8
+LAST_YEAR = 9999
 
 
 def prepare_windows(windows: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def prepare_windows(windows: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_WINDOWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when it holds at most ``max_rows`` rows, else unchanged.
 
     The count stops at ``max_rows + 1``, so checking a large table stays cheap;
@@ -44,11 +44,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_WINDOWS) ->
     return df
 
 
-def _window_side(windows: DataFrame) -> tuple[DataFrame, bool]:
-    """The prepared windows and whether they are small enough to broadcast."""
-    prepared = prepare_windows(windows)
-    small = prepared.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS
-    return prepared, small
+def _year_bins(first: Column, last: Column) -> Column:
+    """The bins that years of four digits between ``first`` and ``last`` fall in; none when there are none."""
+    first, last = F.greatest(first, F.lit(0)), F.least(last, F.lit(LAST_YEAR))
+    return F.when(first <= last, F.sequence(F.shiftright(first, YEAR_BIN_BITS), F.shiftright(last, YEAR_BIN_BITS)))
 
 
 def assign_registers(compiled: DataFrame, windows: DataFrame) -> DataFrame:
@@ -56,60 +55,29 @@ def assign_registers(compiled: DataFrame, windows: DataFrame) -> DataFrame:
 
     Dated windows take records whose span overlaps them; windows with a null year
     take the undated records. Years stay integers and unfloored.
-    """
-    prepared, small = _window_side(windows)
-    if small:
-        w = F.broadcast(prepared.alias("w"))
-        c = compiled.alias("c")
-        cond = (
-            F.col("w.year").isNull() & F.col("c.min_date").isNull() & F.col("c.max_date").isNull()
-        ) | years.overlaps_window(
-            F.col("c.min_date"), F.col("c.max_date"), F.col("w.year"), F.col("w.reach")
-        )
-        joined = c.join(w, cond, "inner")
-        return joined.select(F.col("w.register").alias("register"), *[F.col(f"c.{x}") for x in compiled.columns])
-    return _assign_by_year_bins(compiled, prepared)
-
-
-def _assign_by_year_bins(compiled: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Exact interval join on year bins, for window tables too large to broadcast.
 
     Each dated record is repeated once per bin its span touches, each window once
     per bin of its year range, and a pair is kept only in the bin where their
-    overlap begins, so no pair appears twice. Undated records meet null-year
-    windows on a bin of their own.
+    overlap begins, so no pair appears twice. Undated records and windows have a
+    key of their own.
     """
-    b = YEAR_BIN_BITS
-    undated_bin = F.lit(-1).cast("long")
-    recs = compiled.withColumn(
-        "_bin",
-        F.explode(
-            F.when(
-                F.col("min_date").isNull() & F.col("max_date").isNull(), F.array(undated_bin)
-            ).otherwise(
-                F.sequence(
-                    F.shiftright(F.col("min_date"), b).cast("long"),
-                    F.shiftright(F.col("max_date"), b).cast("long"),
-                )
-            )
-        ),
+    undated = F.col("min_date").isNull() & F.col("max_date").isNull()
+    recs = compiled.select(
+        "*", undated.alias("_undated"),
+        F.explode(F.when(undated, F.array(F.lit(0))).otherwise(_year_bins(F.col("min_date"), F.col("max_date")))).alias("_bin"),
     )
-    lo = F.col("year") - F.col("reach")
-    hi = F.col("year") + F.col("reach")
-    wins = prepared.withColumn(
-        "_bin",
-        F.explode(
-            F.when(F.col("year").isNull(), F.array(undated_bin)).otherwise(
-                F.sequence(F.shiftright(lo, b).cast("long"), F.shiftright(hi, b).cast("long"))
-            )
-        ),
-    ).select("_bin", F.col("register").alias("_register"), "year", "reach")
-    j = recs.join(wins, "_bin")
-    keep = (F.col("_bin") == undated_bin) | (
-        years.overlaps_window(F.col("min_date"), F.col("max_date"), F.col("year"), F.col("reach"))
-        & (F.col("_bin") == F.shiftright(F.greatest(F.col("min_date"), lo), b).cast("long"))
+    prepared = prepare_windows(windows).select(
+        F.col("register").alias("_register"), F.col("year").isNull().alias("_undated"),
+        (F.col("year").cast("long") - F.col("reach")).alias("_first"), (F.col("year").cast("long") + F.col("reach")).alias("_last"),
     )
-    return j.where(keep).select(F.col("_register").alias("register"), *compiled.columns)
+    bins = F.when(F.col("_undated"), F.array(F.lit(0))).otherwise(
+        _year_bins(F.col("_first"), F.col("_last")).cast("array<int>")
+    )
+    wins = prepared.withColumn("_bin", F.explode(bins))
+    begins = F.shiftright(F.greatest(F.col("min_date"), F.col("_first"), F.lit(0)), YEAR_BIN_BITS)
+    overlap = (F.col("min_date") <= F.col("_last")) & (F.col("max_date") >= F.col("_first")) & (F.col("_bin") == begins)
+    joined = recs.join(wins, ["_undated", "_bin"]).where(F.col("_undated") | overlap)
+    return joined.select(F.col("_register").alias("register"), *compiled.columns)
 
 
 def filter_year_window(compiled: DataFrame, windows: DataFrame) -> DataFrame:
@@ -142,9 +110,9 @@ def span_counts(compiled: DataFrame) -> DataFrame:
 
 def records_per_window(spans: DataFrame, windows: DataFrame) -> DataFrame:
     """register, records: how many records each window takes, 0 included, from span counts."""
-    prepared, small = _window_side(windows)
+    prepared = prepare_windows(windows)
     # Span counts are bounded by the number of distinct year pairs, so the
-    # assignment of spans to windows stays small whichever join it takes.
+    # assignment of spans to windows stays small.
     assigned = assign_registers(spans, prepared.select("register", "year", "tolerance"))
     sums = assigned.groupBy("register").agg(F.sum("n").cast("long").alias("_records"))
     return prepared.select("register").join(sums, "register", "left").select(
@@ -169,18 +137,17 @@ def tolerance_sweep(compiled: DataFrame, windows: DataFrame, tolerances: range =
 
     The window's own tolerance is ignored. The catalogue is first reduced to
     record counts per distinct span, so the sweep joins a small table; the grid
-    of windows and tolerances is as small as the checked window table.
+    of windows and tolerances is six times the window table.
     """
     spans = span_counts(compiled).where(F.col("min_date").isNotNull())
-    prepared, small = _window_side(windows)
-    grid = prepared.where(F.col("year").isNotNull()).select(
+    grid = prepare_windows(windows).where(F.col("year").isNotNull()).select(
         "register", "year", F.explode(F.array(*[F.lit(t) for t in tolerances])).alias("tolerance")
     )
-    g = (F.broadcast(grid) if small else grid).alias("g")
-    s = spans.alias("s")
-    cond = years.overlaps_window(F.col("s.min_date"), F.col("s.max_date"), F.col("g.year"), F.col("g.tolerance"))
-    sums = s.join(g, cond, "inner").groupBy(F.col("g.register").alias("register"), F.col("g.tolerance").alias("tolerance")).agg(
-        F.sum("s.n").cast("long").alias("_records")
+    # A name for each window and tolerance, so that the grid is a table of windows itself.
+    cells = grid.select(F.to_json(F.struct("register", "tolerance")).alias("register"), "year", "tolerance")
+    cell = F.from_json("register", "register string, tolerance int")
+    sums = assign_registers(spans, cells).groupBy("register").agg(F.sum("n").cast("long").alias("_records")).select(
+        cell["register"].alias("register"), cell["tolerance"].alias("tolerance"), "_records"
     )
     return grid.join(sums, ["register", "tolerance"], "left").select(
         "register", F.col("tolerance").cast("int").alias("tolerance"),
