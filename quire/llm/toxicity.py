@@ -72,13 +72,28 @@ def _buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return padded, starts
 
 
+def _sample_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word buckets and row starts of all texts, and each text's distinct buckets marked with its row.
+
+    Works block by block, so that the working arrays stay small beside the sample.
+    """
+    data, offsets = text_buffers(texts)
+    buckets, starts, seen = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0, np.int64)]
+    for first, last in row_blocks(offsets):
+        at = offsets[first : last + 1]
+        found, begins = _buckets(data[at[0] : at[-1]], at - at[0])
+        owner = np.repeat(np.arange(first, last), np.diff(begins))
+        seen.append(np.unique((owner[found >= 0] << BUCKET_BITS) | found[found >= 0]))
+        buckets.append(found)
+        starts.append(begins[1:] + starts[-1][-1])
+    return np.concatenate(buckets), np.concatenate(starts), np.concatenate(seen)
+
+
 def train(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], epochs: int = 4, seed: int = 5) -> Network:
     """Fit the network and the thresholds. Without labels of both kinds all scores are the toxic share."""
     random = np.random.default_rng(seed)
-    buckets, starts = _buckets(*text_buffers(texts))
+    buckets, starts, seen = _sample_words(texts)
     count = len(toxic)
-    owner = np.repeat(np.arange(count), np.diff(starts)) if count else np.zeros(0, np.int64)
-    seen = np.unique((owner[buckets >= 0] << BUCKET_BITS) | buckets[buckets >= 0])
     holding = np.bincount(seen & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS)
     often = np.flatnonzero(holding >= max(MIN_DOCUMENTS, MIN_SHARE * count))
     rows = np.zeros((1 << BUCKET_BITS) + 1, np.int32)  # the last one is for padding, -1
