@@ -19,18 +19,17 @@ from pyspark.sql import functions as F
 
 from quire.llm.buffers import NOT_LETTER, find_words, row_blocks, text_buffers
 
-# Labelled documents that the model is fitted on, chosen by a hash of their ids. More gain
-# little: the words that matter occur in hundreds of them.
+# Labelled documents that the model is fitted on, chosen by a hash of their ids: as many as fit
+# the memory of one machine. Words of small languages need many to be known.
 MAX_LABELLED = 6000
 BUCKET_BITS = 21
 EMBEDDING = 8
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 PADDING = max(WIDTHS) - 1
-# Words in fewer training documents, or a smaller share of them, say nothing: a rare word tells
-# training documents apart by chance.
+# Words in fewer training documents say nothing: a rare word tells training documents apart by
+# chance. The limit is a count, not a share of the documents, which words of smaller languages miss.
 MIN_DOCUMENTS = 5
-MIN_SHARE = 0.005
 MIN_PER_LANGUAGE = 20  # toxic documents that a language needs for a threshold of its own
 
 
@@ -95,7 +94,7 @@ def train(texts: pa.Array, toxic: np.ndarray, languages: list[str | None], epoch
     buckets, starts, seen = _sample_words(texts)
     count = len(toxic)
     holding = np.bincount(seen & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS)
-    often = np.flatnonzero(holding >= max(MIN_DOCUMENTS, MIN_SHARE * count))
+    often = np.flatnonzero(holding >= MIN_DOCUMENTS)
     rows = np.zeros((1 << BUCKET_BITS) + 1, np.int32)  # the last one is for padding, -1
     rows[often] = np.arange(1, len(often) + 1)
     total = FILTERS * len(WIDTHS)

@@ -143,6 +143,17 @@ def test_toxicity_ranks_held_out_texts():
     assert toxicity.train(pa.array([], pa.string()), np.zeros(0, np.float32), []).thresholds == {}
 
 
+def test_toxicity_knows_insults_of_a_small_language():
+    random = np.random.default_rng(4)
+    common, few = ([f"{a}{b}" for a in "bcdfghklmn" for b in ends] for ends in (("ala", "iro", "une"), ("osz", "ytt", "ekk")))
+    small, toxic = np.arange(4000) % 250 < 2, (np.arange(4000) % 250 % 4 == 0).astype(np.float32)
+    insult = {True: "vilesz", False: "vileword"}  # made-up insults
+    made = [" ".join([*random.choice(few if s else common, 40), *([insult[bool(s)]] if t else [])]) for s, t in zip(small, toxic)]
+    net = toxicity.train(pa.array(made[:3000]), toxic[:3000], ["xx" if s else "en" for s in small[:3000]])
+    scores, limits = toxicity._scores(pa.array(made[3000:]), pa.array(["xx" if s else "en" for s in small[3000:]]), net)
+    assert ((scores >= limits) == (toxic[3000:] > 0))[small[3000:]].all()
+
+
 def test_likelihoods_agree_with_word_counts_and_are_a_code(docs, texts):
     rows = {r["doc_id"]: r for r in context_mixing.score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
     training = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in [*lower_words(t), "\n"])
