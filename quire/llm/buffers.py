@@ -47,17 +47,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Prefix(NamedTuple):
-    """Prefix sums of a byte block, from which any substring's 64-bit hash follows."""
+    """Prefix sums of a byte block or of hashes, from which any substring's 64-bit hash follows."""
 
     sums: np.ndarray
     inverse: np.ndarray
 
     @classmethod
     def of(cls, block: np.ndarray) -> Prefix:
-        size = 1 << max(20, int(len(block)).bit_length())
+        return cls.over(BYTE_VALUES[block])
+
+    @classmethod
+    def over(cls, values: np.ndarray) -> Prefix:
+        size = 1 << max(20, int(len(values)).bit_length())
         up, down = _powers(size)
-        sums = np.zeros(len(block) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[block] * up[: len(block)], out=sums[1:])
+        sums = np.zeros(len(values) + 1, np.uint64)
+        np.cumsum(values * up[: len(values)], out=sums[1:])
         return cls(sums, down)
 
     def hash(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

@@ -119,6 +119,14 @@ def test_repeated_sentence_stays_only_where_it_is_first(docs, texts):
     assert rows[12]["kept"] == "" and rows[1]["kept"] == texts[1]
 
 
+def test_copied_short_sentences_and_lines_go_whole(spark):
+    passage = "It rained. We stayed in. Nobody came by.\nThe end of it"
+    made = [passage, "Own words. " + passage, "Menu\nquite new", "Menu\nother text. It rained."]
+    rows = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    kept = {r["id"]: r["kept"].split() for r in repeated_units.without_repeated_units(rows).collect()}
+    assert kept == {0: passage.split(), 1: ["Own", "words."], 2: made[2].split(), 3: ["other", "text.", "It", "rained."]}
+
+
 def test_pieces_equal_the_library_and_decode_with_dropout(docs, texts):
     sentencepiece = pytest.importorskip("sentencepiece")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
