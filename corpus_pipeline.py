@@ -34,14 +34,14 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents to its target share of words."""
-    return mixing.mix_sources(docs)
+    """Repeat or thin each source's documents to its target share of words; ``copy`` numbers the copies."""
+    return mixing.mix_sources(docs, copy_col="copy")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Piece ids of each document, with merge-dropout; the model file is in the folder TOKENIZER_DIR."""
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.encode_texts(docs, vocabulary)
+    return pieces.encode_texts(docs, vocabulary, copy_col="copy" if "copy" in docs.columns else None)
 
 
 STAGES = [

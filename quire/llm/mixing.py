@@ -103,7 +103,11 @@ def _with_cuts(drawn: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def mix_sources(docs: DataFrame, **options: object) -> DataFrame:
-    """The mixed corpus: every row of ``docs`` as often as ``repetition_plan`` says."""
+def mix_sources(docs: DataFrame, copy_col: str | None = None, **options: object) -> DataFrame:
+    """The mixed corpus: every row of ``docs`` as often as ``repetition_plan`` says.
+
+    ``copy_col`` names a column to add that numbers a row's copies from 0.
+    """
     plan = repetition_plan(docs, **options)
-    return plan.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    copies = plan.select("row", F.posexplode(F.array_repeat(F.lit(0), F.col("copies"))).alias("_copy", "_"))
+    return copies.select("row.*", *([F.col("_copy").alias(copy_col)] if copy_col else []))

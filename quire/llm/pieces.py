@@ -1,12 +1,13 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
 Text is cut where no merge can reach across: before white space and around characters that
-the vocabulary lacks. Such units repeat, so each distinct one of a block of text is merged
-once, all of them together in numpy: every round takes the best merge of each unit's agenda,
-skipping candidates by a keyed hash. A unit's key comes from the seed, its characters and one
-of a few variants that its document's id selects, so documents differ in how they split the
-same word, and a rerun with the same seed gives the same pieces. Without dropout the pieces
-are those of the SentencePiece library.
+the vocabulary lacks. All units of a block of text are merged together in numpy: every round
+takes the best merge of each unit's agenda, skipping candidates by a keyed hash. A unit's key
+comes from the seed, its document's id and copy number and its place in the text, so the same
+word is split anew wherever it occurs, and a rerun with the same seed gives the same pieces.
+Units repeat, so each distinct one is first merged without dropout, and every occurrence that
+skips none of those merges shares the result. Without dropout the pieces are those of the
+SentencePiece library.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from quire.llm.buffers import mixed, row_blocks, text_buffers
 
 BLOCK_BYTES = 1 << 21
 SPACE_PIECE = "▁"
-LONGEST_TOGETHER = 24  # longer units are merged one at a time
-VARIANTS = 4
+LONGEST_TOGETHER = 64  # longer units are merged one at a time
+LAST = np.iinfo(np.int32).max  # priority of what cannot be merged
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -92,36 +93,70 @@ def _slot(keys: np.ndarray, size: int) -> np.ndarray:
     return ((keys.astype(np.uint64) * _STEP) >> np.uint64(64 - size.bit_length() + 1)).astype(np.int64)
 
 
-def _merged_together(units: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, skipped: int) -> np.ndarray:
-    """Merge rows of piece ids, padded with -1, until no row has a candidate left."""
+def _merged_together(
+    units: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, skipped: int, path: np.ndarray | None = None,
+) -> np.ndarray:
+    """Merge rows of piece ids, padded with -1, until no row has a candidate left.
+
+    ``path``, if given, gets the place and the merged piece of each row's every turn.
+    """
     units = np.concatenate([units, np.full((len(units), 1), -1, np.int32)], axis=1)
     done = np.full_like(units, -1)
     active = np.arange(len(units))
     columns = np.arange(units.shape[1] - 1)
+    merged = np.full((len(units), len(columns)), -1, np.int32)
+    there = units[:, 1:] >= 0
+    merged[there] = vocabulary.merge_of(units[:, :-1][there], units[:, 1:][there])
     for turn in range(units.shape[1]):
-        left, right = units[:, :-1], units[:, 1:]
-        merged = np.full(left.shape, -1, np.int32)
-        there = right >= 0
-        merged[there] = vocabulary.merge_of(left[there], right[there])
-        candidate = merged >= 0
-        if skipped:
-            place = keys[:, None] + columns.astype(np.uint64) * _STEP + np.uint64(turn << 40)
-            candidate[candidate] = _draw(place[candidate], merged[candidate]) >= skipped
-        order = np.where(candidate, vocabulary.priorities[merged], np.iinfo(np.int32).max)
+        order = np.where(merged >= 0, vocabulary.priorities[merged], LAST)
         best = order.argmin(axis=1)
-        more = candidate.any(axis=1)
+        open_ = np.flatnonzero(order[np.arange(len(units)), best] < LAST) if skipped else []
+        while len(open_):  # those whose best candidate is skipped take the next one
+            at = best[open_]
+            open_ = open_[_draw(_place(keys[open_], at, turn), merged[open_, at]) < skipped]
+            order[open_, best[open_]] = LAST
+            best[open_] = order[open_].argmin(axis=1)
+            open_ = open_[order[open_, best[open_]] < LAST]
+        more = order[np.arange(len(units)), best] < LAST
         done[active[~more]] = units[~more]
         if not more.any():
             break
         active, units, keys, best, merged = active[more], units[more], keys[more], best[more], merged[more]
         rows = np.arange(len(units))
         piece = merged[rows, best]
-        units[:, :-1] = np.where(columns > best[:, None], units[:, 1:], units[:, :-1])
+        if path is not None:
+            path[active, turn] = np.stack([best, piece], axis=1)
+        after = columns > best[:, None]
+        units[:, :-1] = np.where(after, units[:, 1:], units[:, :-1])
         units[rows, best] = piece
         units[:, -1] = -1
+        merged[:, :-1] = np.where(after[:, :-1], merged[:, 1:], merged[:, :-1])
+        merged[:, -1] = -1
+        merged[rows, best] = vocabulary.merge_of(piece, units[rows, best + 1])
+        inner = np.flatnonzero(best)
+        merged[inner, best[inner] - 1] = vocabulary.merge_of(units[inner, best[inner] - 1], piece[inner])
     return done[:, :-1]
 
 
+def _place(keys: np.ndarray, at: np.ndarray, turn: int) -> np.ndarray:
+    return keys + at.astype(np.uint64) * _STEP + np.uint64(turn << 40)
+
+
+def _skipping(unit: np.ndarray, keys: np.ndarray, path: np.ndarray, skipped: int) -> np.ndarray:
+    """The occurrences that skip a merge on the path of their distinct unit."""
+    found = []
+    here = np.arange(len(unit))
+    for turn in range(path.shape[1]):
+        at, piece = path[unit[here], turn].T
+        here, at, piece = (x[piece >= 0] for x in (here, at, piece))
+        if not len(here):
+            break
+        skips = _draw(_place(keys[here], at, turn), piece) < skipped
+        found.append(here[skips])
+        here = here[~skips]
+    return np.concatenate([np.zeros(0, np.int64), *found])
+
+
 def _draw(place: np.ndarray, merged: np.ndarray) -> np.ndarray:
     """A number below 2**32 for a candidate merge."""
     return mixed(place ^ (merged.astype(np.uint64) << np.uint64(20))) >> np.uint64(32)
@@ -165,9 +200,12 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def encode_block(
-    data: np.ndarray, offsets: np.ndarray, variants: np.ndarray, vocabulary: Vocabulary, dropout: float = 0.0, seed: int = 0,
+    data: np.ndarray, offsets: np.ndarray, row_keys: np.ndarray, vocabulary: Vocabulary, dropout: float = 0.0,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Piece ids of all rows and the row offsets into them. An empty text has no pieces."""
+    """Piece ids of all rows and the row offsets into them. An empty text has no pieces.
+
+    The dropout of a row follows from its 64-bit key.
+    """
     code = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
     firsts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     full = np.flatnonzero(np.diff(firsts))
@@ -186,30 +224,44 @@ def encode_block(
     size = np.diff(np.r_[start, len(code)])
     hashes = np.add.reduceat(mixed(code + (_ragged(np.zeros(len(start), np.int64), size).astype(np.uint64) << np.uint64(32))), start)
     first_unit = np.searchsorted(start, row_start)
+    _, example, unit = np.unique(hashes, return_index=True, return_inverse=True)
+    path = np.full((len(example), LONGEST_TOGETHER, 2), -1, np.int32) if dropout else None
+    pieces, counts = _encode_units(code, ids, start[example], size[example], np.zeros(len(example), np.uint64), vocabulary, 0, path)
     if dropout:
-        hashes += np.repeat(mixed(variants.astype(np.uint64) + np.uint64(seed * VARIANTS + 1)), np.diff(first_unit))
-    keys, example, unit = np.unique(hashes, return_index=True, return_inverse=True)
-    pieces, counts = _encode_units(code, ids, start[example], size[example], mixed(keys), vocabulary, int(dropout * 2**32))
+        skipped, units_of = int(dropout * 2**32), np.diff(first_unit)
+        place = np.arange(len(start)) - np.repeat(first_unit[:-1], units_of)
+        keys = mixed(np.repeat(mixed(row_keys.astype(np.uint64)), units_of) + place.astype(np.uint64) * _STEP)
+        long = np.flatnonzero((size > LONGEST_TOGETHER) & (ids[start] >= 0))
+        own = np.concatenate([_skipping(unit, keys, path, skipped), long])
+        if len(own):
+            more, sizes = _encode_units(code, ids, start[own], size[own], keys[own], vocabulary, skipped)
+            unit[own] = len(counts) + np.arange(len(own))
+            pieces, counts = np.concatenate([pieces, more]), np.concatenate([counts, sizes])
     places = np.cumsum(counts) - counts
     taken = counts[unit]
     totals = np.concatenate([[0], np.cumsum(taken)])
     return pieces[_ragged(places[unit], taken)], totals[first_unit]
 
 
-def _encode_units(code, ids, start, size, keys, vocabulary: Vocabulary, skipped: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pieces of distinct units, one after the other, and how many each has."""
+def _encode_units(
+    code, ids, start, size, keys, vocabulary: Vocabulary, skipped: int, path: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pieces of units, one after the other, and how many each has; ``path`` gets the merges of all but long ones."""
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # units, their counts, their pieces
     unknown = ids[start] < 0
     for u in np.flatnonzero(unknown):
         raw = np.frombuffer(chr(code[start[u]]).encode("utf-8"), np.uint8).astype(np.int32) + vocabulary.first_byte
         parts.append((np.array([u]), np.array([len(raw)]), raw))
-    for low, high in ((0, 6), (6, 10), (10, 16), (16, LONGEST_TOGETHER)):
+    for low, high in ((0, 6), (6, 10), (10, 16), (16, 24), (24, 40), (40, LONGEST_TOGETHER)):
         some = np.flatnonzero(~unknown & (size > low) & (size <= high))
         if len(some):
             columns = np.arange(high)
             inside = columns < size[some][:, None]
             rows = np.where(inside, ids[np.minimum(start[some][:, None] + columns, len(ids) - 1)], -1)
-            rows = _merged_together(rows, keys[some], vocabulary, skipped)
+            steps = None if path is None else np.full((len(some), high, 2), -1, np.int32)
+            rows = _merged_together(rows, keys[some], vocabulary, skipped, steps)
+            if path is not None:
+                path[some, :high] = steps
             parts.append((some, (rows >= 0).sum(axis=1), rows[rows >= 0]))
     for u in np.flatnonzero(~unknown & (size > LONGEST_TOGETHER)):
         own = _merged_alone(ids[start[u] : start[u] + size[u]], int(keys[u]), vocabulary, skipped)
@@ -231,20 +283,22 @@ def decode_block(pieces: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary
 
 def encode_texts(
     docs: DataFrame, vocabulary: Vocabulary, dropout: float = 0.1, seed: int = 1, id_col: str = "doc_id", text_col: str = "text",
+    copy_col: str | None = None,
 ) -> DataFrame:
     """Per row: id, ``pieces`` (ids) and ``lossless``, whether decoding them gave the text again.
 
-    Null and empty texts have no pieces. Rows that share an id share its way of splitting words.
+    Null and empty texts have no pieces. Rows that share an id are split alike, unless
+    ``copy_col`` names a column that numbers them.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffers(batch.column(1))
-            variants = batch.column(2).to_numpy()
+            row_keys = batch.column(2).to_numpy()
             for first, last in row_blocks(offsets, BLOCK_BYTES):
                 at = offsets[first : last + 1]
                 text, rows = data[at[0] : at[-1]], at - at[0]
-                pieces, ends = encode_block(text, rows, variants[first:last], vocabulary, dropout, seed)
+                pieces, ends = encode_block(text, rows, row_keys[first:last], vocabulary, dropout)
                 back, places = decode_block(pieces, ends, vocabulary)
                 same = np.ones(last - first, bool)
                 if not (np.array_equal(back, text) and np.array_equal(places, rows)):
@@ -255,9 +309,9 @@ def encode_texts(
                     [id_col, "pieces", "lossless"],
                 )
 
-    variant = F.pmod(F.xxhash64(id_col), F.lit(VARIANTS)).alias("_variant")
+    row_key = F.xxhash64(F.lit(seed), id_col, *([copy_col] if copy_col else [])).alias("_key")
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col, variant).mapInArrow(encode, f"`{id_col}` {kind}, pieces array<int>, lossless boolean")
+    return docs.select(id_col, text_col, row_key).mapInArrow(encode, f"`{id_col}` {kind}, pieces array<int>, lossless boolean")
 
 
 def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id") -> DataFrame:

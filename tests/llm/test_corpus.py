@@ -140,6 +140,17 @@ def test_pieces_equal_the_library_and_decode_with_dropout(docs, texts):
     }
 
 
+def test_dropout_splits_a_word_anew_at_each_place_and_copy(spark):
+    pytest.importorskip("sentencepiece")
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    rows = spark.createDataFrame([(1, copy, "information " * 200) for copy in (0, 1)], "doc_id long, copy int, text string")
+    one, other = (r["pieces"] for r in pieces.encode_texts(rows, vocabulary, copy_col="copy").collect())
+    assert one != other
+    names = [vocabulary.contents[vocabulary.ends[p] : vocabulary.ends[p + 1]].tobytes().decode() for p in one]
+    ways = Counter("|".join(names).split("| "))
+    assert len(ways) > 4 and ways.most_common(1)[0][1] > 50
+
+
 def test_toxicity_ranks_held_out_texts():
     random = np.random.default_rng(1)
     words = [f"{a}{b}" for a in "bcdfghklmn" for b in ("ala", "iro", "une", "ope")]
