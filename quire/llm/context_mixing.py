@@ -31,6 +31,7 @@ SLOT_BITS = 22  # of each predictor's table; longer contexts share slots when a
 END = 0xFF  # never occurs in UTF-8: stands for the end of a text and for what lies before it
 STRINGS_PER_TABLE = 1 << 21
 SLICE = 1 << 16  # slots in a row of a table, so that tables of many tasks are summed a slice at a time
+MOST = (1 << 32) - 1  # bits counted in a task's table before it is handed on and begun anew
 UNSEEN = np.float32(0.05)  # added to the bits seen of either kind
 STEPS = 33  # of probability in the refining table
 # Word counts that every scoring task holds; rarer words are looked up by a join.
@@ -110,26 +111,39 @@ def slots_of(strings: np.ndarray) -> Iterator[tuple[int, np.ndarray, list[np.nda
 
 def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Bits seen by each predictor, as slices of its two tables."""
-    seen = np.zeros((2, PREDICTORS, 1 << SLOT_BITS), np.uint32)
+    seen, room = np.zeros((2, PREDICTORS, 1 << SLOT_BITS), np.uint32), MOST
     for batch in batches:
-        strings, counts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.uint32)
-        for _, bit, slots in slots_of(strings):
-            for value in (0, 1):
-                some = bit == value
-                for order, slot in enumerate(slots):
-                    np.add.at(seen[value, order], slot[some], counts[some])
+        strings, counts = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+        while len(strings):
+            now = np.minimum(counts, MOST // len(strings))  # the rest of very high counts follows in the next turn
+            if now.sum() > room:
+                yield from _slices(seen)
+                seen[:], room = 0, MOST
+            room -= int(now.sum())
+            times = now.astype(np.uint32)
+            for _, bit, slots in slots_of(strings):
+                for value in (0, 1):
+                    some = bit == value
+                    for order, slot in enumerate(slots):
+                        np.add.at(seen[value, order], slot[some], times[some])
+            left = counts > now
+            strings, counts = strings[left], (counts - now)[left]
     if seen.any():
-        for part, counts in enumerate(seen.reshape(-1, SLICE)):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["part", "counts"]
-            )
+        yield from _slices(seen)
+
+
+def _slices(seen: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for part, counts in enumerate(seen.reshape(-1, SLICE)):
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts.tobytes()], pa.binary())], ["part", "counts"])
 
 
 def _summed(table: pa.Table) -> pa.Table:
-    total = np.zeros(SLICE, np.uint32)
+    """The sum of a slice over all tasks, as 32-bit floats, which hold counts of any size."""
+    total = np.zeros(SLICE, np.uint64)
     for row in table.column("counts"):
         total += np.frombuffer(row.as_buffer(), np.uint32)
-    return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array([total.tobytes()], pa.binary())})
+    counts = total.astype(np.float32).tobytes()
+    return pa.table({"part": table.column("part").slice(0, 1), "counts": pa.array([counts], pa.binary())})
 
 
 def stretched(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -193,10 +207,10 @@ def fit(strings: DataFrame) -> Model:
     parts = 1 + strings.count() // STRINGS_PER_TABLE
     few = strings.select("key", "n").coalesce(parts)
     rows = few.mapInArrow(_tables, "part int, counts binary").groupBy("part").applyInArrow(_summed, "part int, counts binary")
-    tables = np.zeros((2 * PREDICTORS, 1 << SLOT_BITS), np.uint32)
+    tables = np.zeros((2 * PREDICTORS, 1 << SLOT_BITS), np.float32)
     slices = tables.reshape(-1, SLICE)
     for row in rows.toLocalIterator():  # 256 KB each, 235 MB in all
-        slices[row["part"]] = np.frombuffer(row["counts"], np.uint32)
+        slices[row["part"]] = np.frombuffer(row["counts"], np.float32)
     zeros, ones = tables[:PREDICTORS], tables[PREDICTORS:]
     sent = [context.broadcast(x) for x in (zeros, ones)]
     learned = few.mapInArrow(_learner(*sent), "seen long, weights binary, refined binary").collect()  # a row for each part

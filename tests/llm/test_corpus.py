@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
@@ -184,6 +185,18 @@ def test_likelihoods_agree_with_word_counts_and_are_a_code(docs, texts):
         assert rows[i]["score"] < 0
 
 
+def test_bit_counts_do_not_wrap(monkeypatch):
+    monkeypatch.setattr(context_mixing, "SLOT_BITS", 16)
+    times = 3_000_000_000
+    strings = pa.RecordBatch.from_arrays([pa.array([ord("a"), ord("b")]), pa.array([times, times])], ["key", "n"])
+    slices = pa.Table.from_batches(context_mixing._tables(iter([strings, strings])))
+    total = 0.0
+    for part in set(slices.column("part").to_pylist()):
+        own = context_mixing._summed(slices.filter(pa.compute.equal(slices.column("part"), part)))
+        total += np.frombuffer(own.column("counts")[0].as_py(), np.float32).sum(dtype=np.float64)
+    assert total == pytest.approx(4 * times * 8 * context_mixing.PREDICTORS)
+
+
 def test_top_scores_equal_a_full_sort(spark):
     random = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(random.normal(0, 1, (90, 4)))]
