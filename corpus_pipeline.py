@@ -23,9 +23,13 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Rows without an id stay; of rows that share an id and a text, one does.
+    """
     classes = minhash.near_duplicates(docs)
-    return docs.join(classes.where("kept").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    kept = docs.join(classes.where("kept").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
 
 
 def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

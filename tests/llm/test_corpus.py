@@ -13,6 +13,7 @@ import pyarrow.compute
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quire.llm import chat, context_mixing, host_rules, minhash, mixing, pieces, repeated_units, suffixes, top_scores, toxicity
 from quire.llm.buffers import find_words, text_buffers
 
@@ -97,6 +98,13 @@ def test_near_duplicates_equal_all_pairs(docs, empty, texts):
     assert minhash.near_duplicates(empty).count() == 0
 
 
+def test_rows_without_an_id_stay_and_repeated_rows_go(spark):
+    one, another, third = "one text of more than five words", "another text that differs from the first", "a row that has no id of its own"
+    made = spark.createDataFrame([(1, one), (1, one), (1, another), (2, one), (None, third)], "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.without_near_duplicates(spark, made, "").collect()]
+    assert sorted(left, key=str) == [(1, another), (1, one), (None, third)]
+
+
 def test_repeated_strings_equal_a_scan_of_all_windows(docs, empty, texts):
     seen, expected = set(), {}
     for i, text in enumerate(texts):
