@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import context_mixing, host_rules, minhash, mixing, pieces, repeated_units, suffixes, top_scores, toxicity
+from quire.llm import centroids, context_mixing, host_rules, minhash, mixing, pieces, repeated_units, suffixes
+from quire.llm import token_counts, top_scores, toxicity
 from quire.llm.tables import read_table
 
 
@@ -81,3 +82,20 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 highest inner products of every 20th vector with all others."""
     best = top_scores.top_scores(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def counted_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it has more than 1,024 tokens.
+
+    ``tokenizer`` is the JSON file of a byte-level BPE tokenizer on the driver, by default
+    byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        return token_counts.token_counts(read_table(spark, folder, "documents"), file.read(), limit=1024)
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight clusters of the vectors with 64 components after 10 rounds."""
+    found = centroids.cluster_vectors(read_table(spark, folder, "embeddings"), clusters=8, rounds=10)
+    digest = F.sha2(F.array_join("centroid", ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
