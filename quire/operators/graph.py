@@ -11,15 +11,15 @@ the checkpoint folder and read back, which bounds the lineage.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.session import work_folder
 
-MAX_ROUNDS = 200
-
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """node, component (smallest node name in its component) for every node of ``edges`` (src, dst)."""
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     folder = work_folder(spark, "components")
@@ -30,7 +30,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     )
     labels.write.mode("overwrite").parquet(f"{folder}/labels_start")
     labels = spark.read.parquet(f"{folder}/labels_start")
-    for round_no in range(max_rounds):
+    for round_no in count():  # labels only get smaller, so they settle
         spread = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("label").alias("_nb"))
@@ -49,6 +49,4 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return labels.select("node", F.col("label").alias("component"))

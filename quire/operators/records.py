@@ -20,7 +20,14 @@ from quire.schema import (
 
 
 class DuplicateIdError(ValueError):
-    """Raised when ids that must be unique occur more than once."""
+    """Raised when ids that must be unique occur more than once.
+
+    ``repeated`` is the table of all these ids and how often each occurs.
+    """
+
+    def __init__(self, message: str, repeated: DataFrame):
+        super().__init__(message)
+        self.repeated = repeated
 
 
 def untag_value(field: Column) -> Column:
@@ -135,7 +142,7 @@ def format_library_export(
     fails). ``id`` gets the library code as prefix, ``source_library`` and
     ``register`` are added, and for a dated window the years become 1 January
     dates within ``bounds``; the undated window gets null dates. Repeated ids
-    fail the call, listing a sample of them.
+    fail the call; the error holds the table of them.
     """
     lowered = slice_df.toDF(*[c.lower() for c in slice_df.columns])
     unknown = [c for c in drop if c.lower() not in lowered.columns]
@@ -160,12 +167,12 @@ def format_library_export(
     )
 
 
-def raise_on_duplicate_ids(df: DataFrame, what: str, sample: int = 20) -> None:
-    """Fail when ``df`` holds an id twice; the message lists up to ``sample`` of them."""
-    dupes = duplicate_ids(df).orderBy("id").limit(sample).collect()
-    if dupes:
-        listed = ", ".join(f"{r['id']} (x{r['occurrences']})" for r in dupes)
-        raise DuplicateIdError(f"duplicate ids in {what}: {listed}")
+def raise_on_duplicate_ids(df: DataFrame, what: str) -> None:
+    """Fail when ``df`` holds an id twice; the message tells how many do and names the first."""
+    repeated = duplicate_ids(df)
+    number, first = repeated.agg(F.count("*"), F.min("id")).first()
+    if number:
+        raise DuplicateIdError(f"{number} duplicate ids in {what}, the first of them {first}", repeated)
 
 
 def key_mismatches(tagged: DataFrame) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from quire.functions import titles, years
 from quire.operators import records as rec
 from quire.operators import windows as win
-from quire.schema import CATALOGUE_EXPORT_COLUMNS, CATALOGUE_FIELDS, DEFAULT_LIBRARY, EXPORT_YEAR_BOUNDS
+from quire.schema import CATALOGUE_EXPORT_COLUMNS, CATALOGUE_FIELDS, COMPILED_FIELDS, DEFAULT_LIBRARY, EXPORT_YEAR_BOUNDS
 from quire.sinks import exports
 from quire.sources import catalogue as cat
 
@@ -85,8 +86,9 @@ def format_export_rows(
     windows: DataFrame,
     library: str = DEFAULT_LIBRARY,
     bounds: tuple[int, int] = EXPORT_YEAR_BOUNDS,
+    columns: Sequence[str] = tuple(CATALOGUE_EXPORT_COLUMNS),
 ) -> DataFrame:
-    """The 21 export columns for slices of many windows at once (see format_library_export)."""
+    """The export ``columns`` for slices of many windows at once (see format_library_export)."""
     flags = win.broadcast_if_small(dated_flags(windows).withColumnRenamed("register", "_w"))
     flagged = slices.join(flags, slices["register"] == F.col("_w"), "left")
     dated = F.coalesce(F.col("dated"), F.lit(False))
@@ -98,7 +100,16 @@ def format_export_rows(
             "source_library": F.lit(library),
         }
     )
-    return out.select(*CATALOGUE_EXPORT_COLUMNS)
+    return out.select(*columns)
+
+
+def export_columns(drop: Sequence[str] = ()) -> list[str]:
+    """The export columns without those to ``drop``, in any case; an unknown name fails."""
+    dropped = {name.lower() for name in drop}
+    unknown = sorted(dropped - set(COMPILED_FIELDS))
+    if unknown:
+        raise KeyError(f"columns to drop not found: {unknown}")
+    return [c for c in CATALOGUE_EXPORT_COLUMNS if c not in dropped]
 
 
 def window_duplicate_ids(slices: DataFrame, compiled: DataFrame | None = None) -> DataFrame:
@@ -132,8 +143,9 @@ class CatalogueJobResult:
     rows: DataFrame  # formatted export rows of every window that was written
     total: int  # records in the whole catalogue
     per_window: dict[str, int]  # records per window, zero included
-    rejected: dict[str, list[str]] = field(default_factory=dict)  # window -> sample of repeated ids
-    exports_folder: str = ""
+    rejected: list[str]  # windows that hold an id twice and are not exported
+    repeated_ids: DataFrame  # all of these ids: register, id, occurrences
+    exports_folder: str
 
 
 def run_catalogue_job(
@@ -144,19 +156,25 @@ def run_catalogue_job(
     *,
     folder_name: str = "catalogue",
     library: str = DEFAULT_LIBRARY,
-    sample_ids: int = 20,
+    skip_first_line: bool = False,
+    drop: Sequence[str] = (),
 ) -> CatalogueJobResult:
     """Run the whole catalogue job and write its outputs under ``out_folder``.
 
     Writes ``quarantine`` (malformed lines), ``compiled`` (the compiled
-    catalogue), ``slices`` (window slices, partitioned by register) and
-    ``exports`` (one headed TSV export per window, named
+    catalogue), ``slices`` (window slices, partitioned by register), ``counts``
+    (records per window, and in total under a null register), ``repeated_ids``
+    and ``exports`` (one headed TSV export per window, named
     ``<folder_name>_<window>_export.tsv``). Windows whose slice repeats an id
     are reported and not exported. Every stored table is read back before the
     next step uses it, which cuts lineage so lost executors only redo a step.
+    ``skip_first_line`` leaves out the first non-empty line of each file, and
+    ``drop`` names columns that the exports do without. A rerun into the same
+    folder replaces everything that the last one wrote.
     """
+    columns = export_columns(drop)
     cat.require_dump_files(lines)
-    classified = cat.classify_lines(lines)
+    classified = cat.classify_lines(cat.without_first_lines(lines) if skip_first_line else lines)
     quarantine_path = _path(out_folder, "quarantine")
     compiled_path = _path(out_folder, "compiled")
     malformed = classified.where(F.col("status") == cat.MALFORMED).select("file_name", "line_no", "line")
@@ -171,38 +189,37 @@ def run_catalogue_job(
     slices_path = _path(out_folder, "slices")
     slices = _store_slices(spark, floored_slices(win.assign_registers(compiled, windows), windows), slices_path)
 
-    dupes = rec.duplicate_ids(slices, ["register"])
+    repeated_path = _path(out_folder, "repeated_ids")
     # The window names, counts, total and repeated-id check only read stored tables; run them together.
-    names_rows, count_rows, total, rejected_rows = run_concurrently(
+    names_rows, count_rows, total, _ = run_concurrently(
         lambda: win.prepare_windows(windows).select("register").collect(),
         lambda: slices.groupBy("register").agg(F.count(F.lit(1)).alias("n")).collect(),
         compiled.count,
-        lambda: dupes.select("register").distinct().collect(),
+        lambda: rec.duplicate_ids(slices, ["register"]).write.mode("overwrite").parquet(repeated_path),
     )
+    repeated = spark.read.parquet(repeated_path)
     window_names = [r[0] for r in names_rows]
     counts = {r["register"]: r["n"] for r in count_rows}
     per_window = {w: int(counts.get(w, 0)) for w in window_names}
-    log.info("catalogue records: %d; per window: %s", total, per_window)
-    rejected_windows = [r[0] for r in rejected_rows]
-    rejected: dict[str, list[str]] = {}
-    for w in rejected_windows:
-        sample = dupes.where(F.col("register") == w).orderBy("id").limit(sample_ids).collect()
-        rejected[w] = [r["id"] for r in sample]
-        log.error("window %s holds repeated ids and is not exported: %s", w, rejected[w])
-
-    kept = slices.where(~F.col("register").isin(rejected_windows)) if rejected_windows else slices
-    rows = format_export_rows(kept, windows, library)
+    reported = spark.createDataFrame([(None, total), *per_window.items()], "register string, records long")
+    reported.coalesce(1).write.mode("overwrite").parquet(_path(out_folder, "counts"))
+    rejected = sorted(r[0] for r in repeated.select("register").distinct().collect())
+    for window in rejected:
+        log.error("window %s holds repeated ids and is not exported; they are listed in %s", window, repeated_path)
+
+    kept = slices.where(~F.col("register").isin(rejected)) if rejected else slices
+    rows = format_export_rows(kept, windows, library, columns=columns)
     exports_folder = _path(out_folder, "exports")
     name = F.concat(F.lit(f"{folder_name}_"), F.col("register"), F.lit("_export.tsv"))
     exports.write_partitioned_exports(
         rows,
         name,
-        CATALOGUE_EXPORT_COLUMNS,
+        columns,
         exports_folder,
         "\t",
         all_names=[f"{folder_name}_{w}_export.tsv" for w in window_names if w not in rejected],
     )
-    return CatalogueJobResult(rows, total, per_window, rejected, exports_folder)
+    return CatalogueJobResult(rows, total, per_window, rejected, repeated, exports_folder)
 
 
 def write_stage_tables(
@@ -246,7 +263,7 @@ def _store_slices(spark: SparkSession, slices: DataFrame, path: str) -> DataFram
     inference), and a filter on one window only reads its partition.
     """
     schema = slices.schema
-    slices.write.mode("overwrite").partitionBy("register").parquet(path)
+    slices.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("register").parquet(path)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

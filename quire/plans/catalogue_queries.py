@@ -25,10 +25,16 @@ from quire.sources import tables
 
 
 def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
-    """Tagged records of every dump file, with file and line position."""
+    """Tagged records of every dump file, with file and line position; malformed lines are set aside.
+
+    The lines are split into fields once and stored by status, and the records read from there.
+    """
     lines = tables.catalogue_lines(spark, folder)
     cat.require_dump_files(lines)
-    return cat.read_catalogue(lines)
+    out = work_folder(spark, "catalogue-lines")
+    classified = cat.classify_lines(lines)
+    classified.write.partitionBy("status").parquet(out)
+    return cat.tagged_records(spark.read.schema(classified.schema).parquet(out))
 
 
 def catalogue_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,12 +339,13 @@ def language_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def format_library_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Every window slice formatted for the matching database; slices with repeated ids are left out."""
+    """Every window slice formatted for the matching database; slices with repeated ids are left out, and the ids stored."""
     compiled = stored_compiled(spark, folder)
     windows = tables.register_windows(spark, folder)
     slices = plan.floored_slices(win.assign_registers(compiled, windows), windows)
-    bad = rec.duplicate_ids(slices, ["register"]).select("register").distinct()
-    kept = slices.join(bad, "register", "left_anti")
+    repeated = work_folder(spark, "repeated-ids")
+    rec.duplicate_ids(slices, ["register"]).write.parquet(repeated)
+    kept = slices.join(spark.read.parquet(repeated).select("register").distinct(), "register", "left_anti")
     return plan.format_export_rows(kept, windows)
 
 

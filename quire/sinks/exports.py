@@ -1,8 +1,8 @@
 """Export writers: headed delimited text, one export directory per window or per file.
 
-Every export is a directory of part files written by one Spark job with dynamic
-partition overwrite, so rerunning a job replaces each export it writes as a
-whole and leaves the others alone. Values keep their leading and trailing
+Every export is a directory of part files. A run writes all its exports as one set that
+replaces whatever the folder held, so an export that is no longer due does not stay behind
+from an earlier run. Values keep their leading and trailing
 spaces; quotes, delimiters and newlines inside values are quoted. Null and ''
 are both written as an empty cell.
 """
@@ -30,11 +30,6 @@ _TEXT_OPTIONS = {
 }
 
 
-def _writer(df: DataFrame, sep: str):
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    return w.options(**_TEXT_OPTIONS).option("sep", sep)
-
-
 def export_path(folder: str, name: str, spark: SparkSession | None = None) -> str:
     """Directory that holds the export called ``name`` under ``folder``.
 
@@ -52,32 +47,39 @@ def write_partitioned_exports(
     folder: str,
     sep: str,
     *,
-    all_names: Iterable[str] = (),
+    all_names: DataFrame | Iterable[str] = (),
     order_by: list[str] | None = None,
+    header: list[str] | None = None,
+    replace: bool = True,
 ) -> None:
-    """Write ``rows`` as one headed export per value of ``export_name``.
+    """Write ``rows`` as one headed export per value of ``export_name``, and nothing else, to ``folder``.
 
-    ``all_names`` lists exports that must exist even without rows; they get a
-    header-only file. With ``order_by`` the rows of each export are written in
+    ``all_names`` lists exports that must exist even without rows (a table has them in its
+    only column); they get a header-only file. With ``order_by`` the rows of each export are written in
     that order, spread over range partitions so a large export is written by
-    several tasks.
+    several tasks. ``header`` names the columns otherwise than ``rows`` does. Without ``replace``
+    the exports join those that the folder holds, as when a set is written in several calls.
     """
+    header = header or columns
     staged = rows.select(*columns, export_name.alias(EXPORT_PARTITION))
     if order_by:
         staged = staged.repartitionByRange(EXPORT_PARTITION, *order_by).sortWithinPartitions(
             EXPORT_PARTITION, *order_by
         )
-    _writer(staged, sep).partitionBy(EXPORT_PARTITION).csv(folder)
-    names = list(all_names)
-    if names:
-        written = {
-            r[0] for r in staged.select(EXPORT_PARTITION).where(
-                F.col(EXPORT_PARTITION).isin(names)).distinct().collect()
-        }
-        empty = rows.sparkSession.createDataFrame([], rows.select(*columns).schema)
-        for name in names:
-            if name not in written:
-                _writer(empty.coalesce(1), sep).csv(export_path(folder, name, rows.sparkSession))
+    # The whole folder is replaced, not only the exports that have rows now.
+    mode = "overwrite" if replace else "append"
+    whole = staged.toDF(*header, EXPORT_PARTITION).write.mode(mode).option("partitionOverwriteMode", "static")
+    whole.options(**_TEXT_OPTIONS).option("sep", sep).partitionBy(EXPORT_PARTITION).csv(folder)
+    if not isinstance(all_names, DataFrame):
+        all_names = rows.sparkSession.createDataFrame([(name,) for name in all_names], f"{EXPORT_PARTITION} string")
+    empty = all_names.toDF(EXPORT_PARTITION).distinct().join(staged.select(EXPORT_PARTITION).distinct(), EXPORT_PARTITION, "left_anti")
+    # One job writes the headers of all exports without rows, as the only line of each.
+    line = sep.join(_cell(name, sep) for name in header)
+    empty.select(F.lit(line).alias("header"), EXPORT_PARTITION).write.mode("append").option("sep", "\u0001").option("quote", "").partitionBy(EXPORT_PARTITION).csv(folder)
+
+
+def _cell(text: str, sep: str) -> str:
+    return '"' + text.replace('"', '""') + '"' if set(text) & {sep, '"', "\n"} else text
 
 
 def read_exports(spark: SparkSession, folder: str, schema: StructType, sep: str) -> DataFrame:

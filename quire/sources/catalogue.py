@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.delimited import split_fields, unquote
-from quire.operators.ordering import position_within
 from quire.schema import CATALOGUE_FIELDS
+from quire.sources.files import read_lines
 
 EMPTY, MALFORMED, RECORD = "empty", "malformed", "record"
 
@@ -62,14 +62,19 @@ def tagged_records(classified: DataFrame, keep: list[str] | None = None) -> Data
 def read_catalogue(lines: DataFrame, skip_first_line: bool = False) -> DataFrame:
     """Tagged records of every well-formed, non-empty line: file_name, line_no, title..source.
 
-    With ``skip_first_line`` the first line of every file is dropped before
-    anything else, as when a headerless dump is read as if it had a header;
-    positions, and so ids, then start at the second line.
+    See :func:`without_first_lines` for ``skip_first_line``.
     """
-    if skip_first_line:
-        firsts = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-        lines = lines.join(firsts, ["file_name", "line_no"], "left_anti")
-    return tagged_records(classify_lines(lines))
+    return tagged_records(classify_lines(without_first_lines(lines) if skip_first_line else lines))
+
+
+def without_first_lines(lines: DataFrame) -> DataFrame:
+    """Drop the first non-empty line of every file, whatever it holds.
+
+    That is what happens to a headerless dump that is read as if it had a header; positions, and
+    so ids, then start at the next record.
+    """
+    firsts = lines.where("line != ''").groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return lines.join(firsts, ["file_name", "line_no"], "left_anti")
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -88,17 +93,6 @@ def require_dump_files(lines: DataFrame) -> None:
 def read_dump_files(spark: SparkSession, folder: str, pattern: str = "*.txt") -> DataFrame:
     """Turn a folder of dump files into the lines table (file_name, line_no, line).
 
-    ``line_no`` is the 0-based line order within each file. It is rebuilt from the
-    split each line came from and the order of lines inside that split, so large
-    files are read in parallel and no file needs a task of its own. Fails when no
-    file matches ``pattern``.
+    ``line_no`` is the 0-based line order within each file. Fails when no file matches ``pattern``.
     """
-    path = folder.rstrip("/") + "/" + pattern
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("_block_start"),
-        F.monotonically_increasing_id().alias("_row"),
-        F.regexp_replace(F.col("value"), r"\r$", "").alias("line"),
-    )
-    ordered = position_within(raw, ["file_name"], ["_block_start", "_row"], "line_no")
-    return ordered.select("file_name", "line_no", "line")
+    return read_lines(spark, folder, pattern).select("file_name", "line_no", "line")

@@ -167,30 +167,39 @@ def header_check(records: DataFrame) -> DataFrame:
     ).withColumn("valid", F.size("missing") == 0)
 
 
+def delivery_values(records: DataFrame, checks: DataFrame) -> DataFrame:
+    """The data records of valid deliveries: file_name, delivered_at, position, _values and header."""
+    data = records.where(F.col("position").isNotNull()).select(
+        *DELIVERY, "position", parse_values(F.col("text")).alias("_values")
+    )
+    return data.join(checks.where("valid").select(*DELIVERY, "header"), DELIVERY, "inner")
+
+
+def value_under(name: Column) -> Column:
+    """A record's value under the header ``name``, null when it is empty or the header is absent."""
+    place = F.array_position(F.col("header"), name).cast("int")
+    return F.nullif(F.get(F.col("_values"), place - 1), F.lit(""))
+
+
 def read_deliveries(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Entries of every valid delivery and the header check of every delivery.
+    """Entries of every valid delivery and the header check of every delivery (see split_deliveries)."""
+    return split_deliveries(assemble_records(lines))
+
+
+def split_deliveries(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries of valid deliveries and the header check of all, from assembled records.
 
     Entries hold file_name, delivered_at, position and the values under the six
     required headers plus ``creator`` (a column named exactly so; else null).
     Empty cells are null; every other value is kept exactly as transcribed.
+    Both results read ``records``, which jobs store first.
     """
-    records = assemble_records(lines)
     checks = header_check(records)
-    data = records.where(F.col("position").isNotNull()).select(
-        *DELIVERY, "position", parse_values(F.col("text")).alias("_values")
-    )
-    valid_headers = checks.where("valid").select(*DELIVERY, "header")
-    joined = data.join(valid_headers, DELIVERY, "inner")
-
-    def value(name: str) -> Column:
-        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.nullif(F.get(F.col("_values"), idx - 1), F.lit(""))
-
-    entries = joined.select(
+    entries = delivery_values(records, checks).select(
         *DELIVERY,
         "position",
-        *[value(h).alias(REGISTER_RAW_COLUMNS[h]) for h in REGISTER_HEADERS],
-        value(REGISTER_CREATOR_HEADER).alias("creator"),
+        *[value_under(F.lit(h)).alias(REGISTER_RAW_COLUMNS[h]) for h in REGISTER_HEADERS],
+        value_under(F.lit(REGISTER_CREATOR_HEADER)).alias("creator"),
     )
     return entries, checks.select(*DELIVERY, "valid", "missing", "extra")
 
@@ -201,10 +210,9 @@ def newest_valid(entries_or_checks: DataFrame, checks: DataFrame) -> DataFrame:
     return entries_or_checks.join(newest, DELIVERY, "left_semi")
 
 
-def rejection_message(file_name: str, delivered_at, missing: list[str]) -> str:
-    """Error text for a delivery whose header lacks required names."""
-    expected = ", ".join(REGISTER_HEADERS)
-    return (
-        f"register delivery {file_name} at {delivered_at} lacks headers {missing}; "
-        f"expected all of: {expected}"
+def rejections(checks: DataFrame) -> DataFrame:
+    """Every rejected delivery: file_name, delivered_at, missing and a message with the expected headers."""
+    message = F.concat(
+        F.lit("lacks the headers "), F.array_join("missing", ", "), F.lit("; expected are all of "), F.lit(", ".join(REGISTER_HEADERS))
     )
+    return checks.where(~F.col("valid")).select(*DELIVERY, "missing", message.alias("message"))

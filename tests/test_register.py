@@ -90,7 +90,8 @@ def test_header_check_lists_missing_and_extra(spark):
     assert not r.valid
     assert r.missing == ["Register Year", "Line number"]
     assert r.extra == ["", "Line no", "Notes"]
-    assert "Register Year" in src.rejection_message("b.csv", "t", r.missing)
+    message = src.rejections(src.header_check(src.assemble_records(lines))).first().message
+    assert all(name in message for name in REGISTER_HEADERS)
 
 
 def test_upsert_replaces_whole_files_and_ignores_late_deliveries(spark):
