@@ -31,6 +31,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def ensure_folders(spark: SparkSession, *paths: str) -> None:
+    """Create folders that are not there yet, so that tables without any rows so far can be read."""
+    for path in paths:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop_path)
+
+
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of a Parquet table, which may be a folder or a single file.
 
