@@ -91,7 +91,7 @@ def host_rates(rules: DataFrame) -> DataFrame:
     n, k = F.col("host_docs"), F.col("host_failed")
     totals = hosts.agg(
         F.sum(n).alias("_n"), F.sum(k).alias("_k"), F.count(F.lit(1)).alias("_hosts"),
-        F.sum(n * n).alias("_nn"), F.sum(k * k / n).alias("_kk"),
+        F.sum(n.cast("double") * n).alias("_nn"), F.sum(k.cast("double") * k / n).alias("_kk"),
     )
     mean = F.col("_k") / F.col("_n")
     within = mean * (1 - mean)

@@ -1,8 +1,9 @@
 """SentencePiece encoding with seeded merge-dropout, and lossless decoding.
 
-Text is cut where no merge can reach across: before white space and around characters that
-the vocabulary lacks. All units of a block of text are merged together in numpy: every round
-takes the best merge of each unit's agenda, skipping candidates by a keyed hash. A unit's key
+Text is cut where no merge can reach across: before white space, around characters that the
+vocabulary lacks, and in long words between characters that no piece holds side by side. All units of a block of text are merged together in numpy: every round
+takes the best merge of each unit's agenda, skipping candidates by a keyed hash; a skipped one
+is gone for good, in units of any length. A unit's key
 comes from the seed, its document's id and copy number and its place in the text, so the same
 word is split anew wherever it occurs, and a rerun with the same seed gives the same pieces.
 Units repeat, so each distinct one is first merged without dropout, and every occurrence that
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quire.llm.buffers import mixed, row_blocks, text_buffers
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 SPACE_PIECE = "▁"
 LONGEST_TOGETHER = 64  # longer units are merged one at a time
 LAST = np.iinfo(np.int32).max  # priority of what cannot be merged
@@ -38,6 +39,7 @@ class Vocabulary(NamedTuple):
     merges: np.ndarray  # beside it: the merged piece
     priorities: np.ndarray  # by piece id; lower is merged first
     first_byte: int  # id of the piece for byte 0; the others follow
+    neighbours: np.ndarray  # sorted pairs of code points (first << 32 | second) that some piece holds side by side
     contents: np.ndarray  # bytes of all pieces, one after the other
     ends: np.ndarray  # offsets of the pieces in it
 
@@ -71,7 +73,9 @@ class Vocabulary(NamedTuple):
             pairs[slot], merged[slot] = key, merges[key]
         contents = [bytes([i - first_byte]) if model.is_byte(i) else names[i].replace(SPACE_PIECE, " ").encode()
                     for i in range(count)]
-        return cls(characters, pairs, merged, np.unique(-scores, return_inverse=True)[1].astype(np.int32), first_byte,
+        texts = [name.replace(SPACE_PIECE, " ") for name in ids]
+        neighbours = np.array(sorted({ord(a) << 32 | ord(b) for text in texts for a, b in zip(text, text[1:])}), np.int64)
+        return cls(characters, pairs, merged, np.unique(-scores, return_inverse=True)[1].astype(np.int32), first_byte, neighbours,
                    np.frombuffer(b"".join(contents), np.uint8), np.cumsum([0] + [len(c) for c in contents]))
 
     def merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -94,26 +98,27 @@ def _slot(keys: np.ndarray, size: int) -> np.ndarray:
 
 
 def _merged_together(
-    units: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, skipped: int, path: np.ndarray | None = None,
+    units: np.ndarray, keys: np.ndarray, vocabulary: Vocabulary, skipped: int, path: list | None = None,
 ) -> np.ndarray:
     """Merge rows of piece ids, padded with -1, until no row has a candidate left.
 
-    ``path``, if given, gets the place and the merged piece of each row's every turn.
+    ``path``, if given, gets the rows of every turn, where their merges begin, and the merged pieces.
     """
     units = np.concatenate([units, np.full((len(units), 1), -1, np.int32)], axis=1)
+    begins = np.broadcast_to(np.arange(units.shape[1], dtype=np.uint8), units.shape).copy()
     done = np.full_like(units, -1)
     active = np.arange(len(units))
     columns = np.arange(units.shape[1] - 1)
     merged = np.full((len(units), len(columns)), -1, np.int32)
     there = units[:, 1:] >= 0
     merged[there] = vocabulary.merge_of(units[:, :-1][there], units[:, 1:][there])
-    for turn in range(units.shape[1]):
+    while True:
         order = np.where(merged >= 0, vocabulary.priorities[merged], LAST)
         best = order.argmin(axis=1)
         open_ = np.flatnonzero(order[np.arange(len(units)), best] < LAST) if skipped else []
         while len(open_):  # those whose best candidate is skipped take the next one
             at = best[open_]
-            open_ = open_[_draw(_place(keys[open_], at, turn), merged[open_, at]) < skipped]
+            open_ = open_[_draw(keys[open_], begins[open_, at], merged[open_, at]) < skipped]
             order[open_, best[open_]] = LAST
             best[open_] = order[open_].argmin(axis=1)
             open_ = open_[order[open_, best[open_]] < LAST]
@@ -121,15 +126,16 @@ def _merged_together(
         done[active[~more]] = units[~more]
         if not more.any():
             break
-        active, units, keys, best, merged = active[more], units[more], keys[more], best[more], merged[more]
+        active, units, begins, keys, best, merged = (x[more] for x in (active, units, begins, keys, best, merged))
         rows = np.arange(len(units))
         piece = merged[rows, best]
         if path is not None:
-            path[active, turn] = np.stack([best, piece], axis=1)
+            path.append((active, begins[rows, best], piece))
         after = columns > best[:, None]
         units[:, :-1] = np.where(after, units[:, 1:], units[:, :-1])
         units[rows, best] = piece
         units[:, -1] = -1
+        begins[:, :-1] = np.where(after, begins[:, 1:], begins[:, :-1])
         merged[:, :-1] = np.where(after[:, :-1], merged[:, 1:], merged[:, :-1])
         merged[:, -1] = -1
         merged[rows, best] = vocabulary.merge_of(piece, units[rows, best + 1])
@@ -138,32 +144,33 @@ def _merged_together(
     return done[:, :-1]
 
 
-def _place(keys: np.ndarray, at: np.ndarray, turn: int) -> np.ndarray:
-    return keys + at.astype(np.uint64) * _STEP + np.uint64(turn << 40)
-
-
-def _skipping(unit: np.ndarray, keys: np.ndarray, path: np.ndarray, skipped: int) -> np.ndarray:
+def _skipping(unit: np.ndarray, keys: np.ndarray, path: list, skipped: int) -> np.ndarray:
     """The occurrences that skip a merge on the path of their distinct unit."""
-    found = []
+    found = [np.zeros(0, np.int64)]
+    if not path:
+        return found[0]
+    merging, at, piece = (np.concatenate(x) for x in zip(*path))
+    order = np.argsort(merging, kind="stable")  # each unit's merges stay in their order
+    at, piece = at[order], piece[order]
+    merges = np.bincount(merging, minlength=unit.max() + 1)
+    first = np.cumsum(merges) - merges
     here = np.arange(len(unit))
-    for turn in range(path.shape[1]):
-        at, piece = path[unit[here], turn].T
-        here, at, piece = (x[piece >= 0] for x in (here, at, piece))
-        if not len(here):
-            break
-        skips = _draw(_place(keys[here], at, turn), piece) < skipped
+    for turn in range(merges.max()):
+        here = here[merges[unit[here]] > turn]
+        step = first[unit[here]] + turn
+        skips = _draw(keys[here], at[step], piece[step]) < skipped
         found.append(here[skips])
         here = here[~skips]
-    return np.concatenate([np.zeros(0, np.int64), *found])
+    return np.concatenate(found)
 
 
-def _draw(place: np.ndarray, merged: np.ndarray) -> np.ndarray:
-    """A number below 2**32 for a candidate merge."""
-    return mixed(place ^ (merged.astype(np.uint64) << np.uint64(20))) >> np.uint64(32)
+def _draw(keys: np.ndarray, at: np.ndarray, merged: np.ndarray) -> np.ndarray:
+    """A number below 2**32 for the merge that gives a piece at a place: once skipped, it stays so."""
+    return mixed(keys + at.astype(np.uint64) * _STEP ^ (merged.astype(np.uint64) << np.uint64(20))) >> np.uint64(32)
 
 
 def _merged_alone(unit: np.ndarray, key: int, vocabulary: Vocabulary, skipped: int) -> np.ndarray:
-    """Merge one long unit with a heap as agenda; a skipped candidate is not drawn again."""
+    """Merge one long unit with a heap as agenda."""
     piece = unit.tolist()
     after, before = list(range(1, len(piece) + 1)), list(range(-1, len(piece) - 1))
 
@@ -171,7 +178,7 @@ def _merged_alone(unit: np.ndarray, key: int, vocabulary: Vocabulary, skipped: i
         merged = vocabulary.merge_of(left, right)
         keep = merged >= 0
         if skipped:
-            keep &= _draw(np.uint64(key) + at.astype(np.uint64) * _STEP, merged) >= skipped
+            keep &= _draw(np.uint64(key), at, merged) >= skipped
         return list(zip(*(x[keep].tolist() for x in (vocabulary.priorities[merged], at, left, right, merged))))
 
     agenda = candidates(np.arange(len(unit) - 1), unit[:-1], unit[1:])
@@ -222,11 +229,18 @@ def encode_block(
     begins[row_start[:-1][full]] = True
     start = np.flatnonzero(begins)
     size = np.diff(np.r_[start, len(code)])
+    long = size > LONGEST_TOGETHER
+    if long.any():  # most scripts without spaces fall apart where no piece holds two characters side by side
+        inside = _ragged(start[long] + 1, size[long] - 1)
+        pairs = code[inside - 1].astype(np.int64) << 32 | code[inside]
+        begins[inside[~np.isin(pairs, vocabulary.neighbours)]] = True
+        start = np.flatnonzero(begins)
+        size = np.diff(np.r_[start, len(code)])
     hashes = np.add.reduceat(mixed(code + (_ragged(np.zeros(len(start), np.int64), size).astype(np.uint64) << np.uint64(32))), start)
     first_unit = np.searchsorted(start, row_start)
     _, example, unit = np.unique(hashes, return_index=True, return_inverse=True)
-    path = np.full((len(example), LONGEST_TOGETHER, 2), -1, np.int32) if dropout else None
-    pieces, counts = _encode_units(code, ids, start[example], size[example], np.zeros(len(example), np.uint64), vocabulary, 0, path)
+    path: list = []
+    pieces, counts = _encode_units(code, ids, start[example], size[example], np.zeros(len(example), np.uint64), vocabulary, 0, path if dropout else None)
     if dropout:
         skipped, units_of = int(dropout * 2**32), np.diff(first_unit)
         place = np.arange(len(start)) - np.repeat(first_unit[:-1], units_of)
@@ -244,7 +258,7 @@ def encode_block(
 
 
 def _encode_units(
-    code, ids, start, size, keys, vocabulary: Vocabulary, skipped: int, path: np.ndarray | None = None,
+    code, ids, start, size, keys, vocabulary: Vocabulary, skipped: int, path: list | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pieces of units, one after the other, and how many each has; ``path`` gets the merges of all but long ones."""
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # units, their counts, their pieces
@@ -258,10 +272,10 @@ def _encode_units(
             columns = np.arange(high)
             inside = columns < size[some][:, None]
             rows = np.where(inside, ids[np.minimum(start[some][:, None] + columns, len(ids) - 1)], -1)
-            steps = None if path is None else np.full((len(some), high, 2), -1, np.int32)
+            steps: list | None = None if path is None else []
             rows = _merged_together(rows, keys[some], vocabulary, skipped, steps)
             if path is not None:
-                path[some, :high] = steps
+                path += [(some[active], at, piece) for active, at, piece in steps]
             parts.append((some, (rows >= 0).sum(axis=1), rows[rows >= 0]))
     for u in np.flatnonzero(~unknown & (size > LONGEST_TOGETHER)):
         own = _merged_alone(ids[start[u] : start[u] + size[u]], int(keys[u]), vocabulary, skipped)

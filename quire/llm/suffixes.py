@@ -1,17 +1,13 @@
-"""Removing byte strings that repeat anywhere in a corpus, by distributed prefix doubling.
-
-Suffixes are ordered by ranks of growing prefixes: Spark groups the rank pairs of all
-positions, positions whose pair is unique leave, and the rest go on with longer prefixes
-until the threshold of 100 bytes. Ranks are 64-bit hashes, so equal strings get equal ranks
-wherever they are seen, without numbering them.
-
-A rank for every byte would be many times the corpus, so the first step ranks a sample of
-positions that depends on the text alone. Each 100-byte string is named by its anchor, the
-36-byte string in it with the smallest hash; equal strings have equal anchors. Neighbouring
-strings share anchors: about one row for 33 bytes stands for them, with the rank of the
-anchor and the rank of everything those strings cover. Only where the first recurs and the
-second does not, at the edges of a repeated passage, are single positions ranked: by the
-pair of their first 50 bytes and the 50 after.
+"""Removing byte strings that repeat anywhere in a corpus, by 64-bit ranks of the strings.
+
+Equal strings get equal ranks wherever they are seen, because a rank is a hash. A rank for every
+byte would be many times the corpus, and so would rounds of prefix doubling, which rank all
+positions again and again. So a sample of positions that depends on the text alone is ranked
+first. Each 100-byte string is named by its anchor, the 36-byte string in it with the smallest
+hash; equal strings have equal anchors. Neighbouring strings share anchors: about one row for
+33 bytes stands for them, with the rank of the anchor and the rank of everything those strings
+cover. Only where the first recurs and the second does not, at the edges of a repeated passage,
+are single positions ranked, by the hashes of their 100 bytes.
 """
 
 from __future__ import annotations
@@ -246,7 +242,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def with_kept_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the repeated strings cut out of the texts; characters cut in half go as a whole."""
     spans = repeated_spans(docs, id_col, text_col).select(F.col("id").alias("_id"), F.col("spans").alias("_spans"))
-    place = docs.columns.index(text_col)
+    place, names = docs.columns.index(text_col), docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,7 +253,9 @@ def with_kept_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             ]
             columns = batch.columns[:-1]
             columns[place] = pa.array(texts, pa.string())
-            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1])
+            yield pa.RecordBatch.from_arrays(columns, names)
 
-    joined = docs.join(spans.hint("merge"), docs[id_col].cast("long") == F.col("_id"), "left").drop("_id")
+    numbered = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])  # whatever their names, none clashes
+    own = F.col(f"c{docs.columns.index(id_col)}").cast("long")
+    joined = numbered.join(spans.hint("merge"), own == F.col("_id"), "left").drop("_id")
     return joined.mapInArrow(cut, docs.schema)

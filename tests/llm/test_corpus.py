@@ -149,6 +149,22 @@ def test_pieces_equal_the_library_and_decode_with_dropout(docs, texts):
     }
 
 
+def test_one_dropout_rule_for_units_of_any_length(texts):
+    """Made-up words of 60 to 70 letters: the same pieces whether merged together or one at a time."""
+    vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    random = np.random.default_rng(8)
+    units = ["".join(random.choice(list("abcdeiorst"), size)) for size in range(20, 71) for _ in range(4)]
+    width = max(map(len, units))
+    rows = np.full((len(units), width), -1, np.int32)
+    for row, unit in zip(rows, units):
+        row[: len(unit)] = vocabulary.characters[[ord(c) for c in unit]]
+    keys = random.integers(0, 2**63, len(units)).astype(np.uint64)
+    for skipped in (0, int(0.1 * 2**32), int(0.5 * 2**32)):
+        together = pieces._merged_together(rows, keys, vocabulary, skipped)
+        alone = [pieces._merged_alone(r[r >= 0], int(k), vocabulary, skipped) for r, k in zip(rows, keys)]
+        assert [r[r >= 0].tolist() for r in together] == [a.tolist() for a in alone]
+
+
 def test_dropout_splits_a_word_anew_at_each_place_and_copy(spark):
     pytest.importorskip("sentencepiece")
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
