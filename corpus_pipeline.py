@@ -17,7 +17,10 @@ from quire.llm.tables import read_table, stored
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose toxicity reaches their language's threshold, learned from ``labels``."""
+    """Drop documents whose toxicity reaches their language's threshold, learned from ``labels``.
+
+    Null texts are scored as empty ones.
+    """
     net = toxicity.fit(docs, read_table(spark, sf_dir, "labels"))
     return toxicity.keep_clean(docs, net)
 
@@ -37,15 +40,25 @@ def without_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str)
     return suffixes.with_kept_text(docs).where("text rlike '[^\\\\x20\\\\x09-\\\\x0D]'")
 
 
+# Numbers the copies that the source mix makes of a document.
+COPY = "_mixed_copy"
+
+
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin each source's documents to its target share of words; ``copy`` numbers the copies."""
-    return mixing.mix_sources(docs, copy_col="copy")
+    """Repeat or thin each source's documents to its target share of words, and number the copies.
+
+    Documents without words stay once in a source without any; elsewhere they are drawn like others.
+    """
+    return mixing.mix_sources(docs, copy_col=COPY)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Piece ids of each document, with merge-dropout; the model file is in the folder TOKENIZER_DIR."""
+    """Piece ids of each document, with merge-dropout; null and empty texts have none.
+
+    The model file is in the folder TOKENIZER_DIR.
+    """
     vocabulary = pieces.Vocabulary.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    return pieces.encode_texts(docs, vocabulary, copy_col="copy" if "copy" in docs.columns else None)
+    return pieces.encode_texts(docs, vocabulary, copy_col=COPY if COPY in docs.columns else None)
 
 
 STAGES = [
