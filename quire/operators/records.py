@@ -89,16 +89,29 @@ def union_catalogue_parts(parts: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def year_span(records: DataFrame, date_col: str = "date") -> DataFrame:
-    """Add min_date and max_date from the free-text date (both null when undated)."""
+def span_columns(date_col: str = "date") -> dict[str, Column]:
+    """min_date and max_date of a free-text date (both null when undated)."""
     arrays = years.mention_arrays(date_col)
     summary = years.year_summary_columns(
         arrays["circa_date"], arrays["question_date"], arrays["unqualified_date"]
     )
-    span = years.span_from_summary(
+    return years.span_from_summary(
         summary["question_date"], summary["circa_date"], summary["min_uq_date"], summary["max_uq_date"]
     )
-    return records.withColumns(span)
+
+
+def year_span(records: DataFrame, date_col: str = "date") -> DataFrame:
+    """Add min_date and max_date from the free-text date (both null when undated)."""
+    return records.withColumns(span_columns(date_col))
+
+
+def computed_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add ``columns`` so that each is computed once for a row, however often it is used later.
+
+    They come out of a generator. Filters on plain derived columns move below them, and the
+    patterns that a column is made of are then copied into every one of these filters.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
 
 
 def compile_catalogue(untagged: DataFrame) -> DataFrame:

@@ -126,7 +126,7 @@ def date_kind_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def year_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Dated records per earliest year."""
-    compiled = compiled_frame(spark, folder)
+    compiled = unnumbered_records(spark, folder, span=True)
     return compiled.where(F.col("min_date").isNotNull()).groupBy(F.col("min_date").alias("year")).agg(
         F.count(F.lit(1)).alias("records")
     )
@@ -159,6 +159,18 @@ def compiled_frame(spark: SparkSession, folder: str) -> DataFrame:
     return plan.compiled_catalogue(tables.catalogue_lines(spark, folder))
 
 
+def unnumbered_records(spark: SparkSession, folder: str, *, title: bool = False, span: bool = False) -> DataFrame:
+    """Records with their untagged fields but no ids, for queries that return none.
+
+    Numbering needs a shuffle and a second look at the lines. With ``title`` and ``span`` they get
+    their clean title and year span.
+    """
+    records = plan.untagged_records(tables.catalogue_lines(spark, folder))
+    if title:
+        records = rec.computed_once(records, clean_title=titles.clean_title("title"))
+    return rec.computed_once(records, **rec.span_columns("date")) if span else records
+
+
 def stored_compiled(spark: SparkSession, folder: str) -> DataFrame:
     """The compiled catalogue written once to the checkpoint folder and read back.
 
@@ -202,12 +214,12 @@ def empty_clean_titles(spark: SparkSession, folder: str) -> DataFrame:
 
 def title_word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Records and occurrences per clean-title word."""
-    return prof.word_frequencies(compiled_frame(spark, folder), "clean_title", "records")
+    return prof.word_frequencies(unnumbered_records(spark, folder, title=True), "clean_title", "records")
 
 
 def clean_title_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Clean titles shared by two or more distinct raw titles, to review how much the key merges."""
-    return prof.title_variants(compiled_frame(spark, folder))
+    return prof.title_variants(unnumbered_records(spark, folder, title=True))
 
 
 def catalogue_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -233,13 +245,17 @@ def id_prefix_collisions(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- windows
 
 
+def _assigned_unnumbered(spark: SparkSession, folder: str, *, title: bool = False) -> DataFrame:
+    return win.assign_registers(unnumbered_records(spark, folder, title=title, span=True), tables.register_windows(spark, folder))
+
+
 def _assigned(spark: SparkSession, folder: str) -> DataFrame:
     return win.assign_registers(compiled_frame(spark, folder), tables.register_windows(spark, folder))
 
 
 def filter_year_window(spark: SparkSession, folder: str) -> DataFrame:
     """(window, record) pairs of dated windows, unfloored years."""
-    rows = win.filter_year_window(compiled_frame(spark, folder), tables.register_windows(spark, folder))
+    rows = win.filter_year_window(unnumbered_records(spark, folder, span=True), tables.register_windows(spark, folder))
     return rows.select("register", "file_name", "line_no", "min_date", "max_date")
 
 
@@ -268,13 +284,13 @@ def register_counts(spark: SparkSession, folder: str) -> DataFrame:
     once, and both the window counts and the total read that small table.
     """
     out = work_folder(spark, "span-counts")
-    win.span_counts(compiled_frame(spark, folder)).write.mode("overwrite").parquet(out)
+    win.span_counts(unnumbered_records(spark, folder, span=True)).write.mode("overwrite").parquet(out)
     return win.register_counts_from_spans(spark.read.parquet(out), tables.register_windows(spark, folder))
 
 
 def window_tolerance_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Records per dated window for tolerances 0..5."""
-    return win.tolerance_sweep(compiled_frame(spark, folder), tables.register_windows(spark, folder))
+    return win.tolerance_sweep(unnumbered_records(spark, folder, span=True), tables.register_windows(spark, folder))
 
 
 def multi_window_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -295,7 +311,7 @@ def duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_titles_per_window(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-empty clean titles per window (HyperLogLog++), 0 for none."""
-    assigned = _assigned(spark, folder).where(F.col("clean_title") != "")
+    assigned = _assigned_unnumbered(spark, folder, title=True).where(F.col("clean_title") != "")
     est = assigned.groupBy("register").agg(F.approx_count_distinct("clean_title", rsd).alias("_n"))
     names = win.prepare_windows(tables.register_windows(spark, folder)).select("register")
     return names.join(est, "register", "left").select(
@@ -305,7 +321,7 @@ def approx_distinct_titles_per_window(spark: SparkSession, folder: str, rsd: flo
 
 def approx_year_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th percentile of unfloored min_date per dated window with rows."""
-    rows = win.filter_year_window(compiled_frame(spark, folder), tables.register_windows(spark, folder))
+    rows = win.filter_year_window(unnumbered_records(spark, folder, span=True), tables.register_windows(spark, folder))
     q = F.percentile_approx("min_date", [0.5, 0.9], accuracy)
     agg = rows.groupBy("register").agg(F.count(F.lit(1)).alias("records"), q.alias("_q"))
     return agg.select(
@@ -315,14 +331,15 @@ def approx_year_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_0
 
 def clean_title_frequencies(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The k most frequent non-empty clean titles per window."""
-    assigned = _assigned(spark, folder).where(F.col("clean_title") != "")
+    assigned = _assigned_unnumbered(spark, folder, title=True).where(F.col("clean_title") != "")
     counts = assigned.groupBy("register", "clean_title").agg(F.count(F.lit(1)).alias("records"))
     return win.top_per_window(counts, "clean_title", "records", k)
 
 
 def publisher_top_per_window(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most frequent publishers per window, spaces trimmed."""
-    assigned = _assigned(spark, folder).withColumn("publisher", F.trim(F.col("publisher")))
+    assigned = _assigned_unnumbered(spark, folder).select("register", F.trim("publisher").alias("_trimmed"))
+    assigned = rec.computed_once(assigned, publisher=F.col("_trimmed"))
     named = assigned.where(F.col("publisher").isNotNull() & (F.col("publisher") != ""))
     counts = named.groupBy("register", "publisher").agg(F.count(F.lit(1)).alias("records"))
     return win.top_per_window(counts, "publisher", "records", k)
@@ -330,7 +347,7 @@ def publisher_top_per_window(spark: SparkSession, folder: str, k: int = 10) -> D
 
 def language_counts_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Records per window and trimmed language code; blank codes form a null group."""
-    assigned = _assigned(spark, folder)
+    assigned = _assigned_unnumbered(spark, folder)
     lang = F.nullif(F.trim(F.col("language")), F.lit(""))
     return assigned.groupBy("register", lang.alias("language")).agg(F.count(F.lit(1)).alias("records"))
 
