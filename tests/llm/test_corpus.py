@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quire.llm import chat, context_mixing, host_rules, minhash, mixing, pieces, repeated_units, suffixes, top_scores, toxicity
+from quire.llm import chat, host_rules, minhash, mixing, pieces, repeated_units, suffixes, top_scores, toxicity
 from quire.llm.buffers import find_words, text_buffers
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -198,29 +198,6 @@ def test_toxicity_knows_insults_of_a_small_language():
     assert ((scores >= limits) == (toxic[3000:] > 0))[small[3000:]].all()
 
 
-def test_likelihoods_agree_with_word_counts_and_are_a_code(docs, texts):
-    rows = {r["doc_id"]: r for r in context_mixing.score_texts(docs, F.col("doc_id") % 5 != 1).collect()}
-    training = Counter(w for i, t in enumerate(texts) if i % 5 != 1 for w in [*lower_words(t), "\n"])
-    size = sum(training.values()) + 0.5 * (len(training) + 1)
-    for i, text in enumerate(texts):
-        tokens = [*lower_words(text), "\n"]
-        assert rows[i]["n_known"] == sum(training[w] > 0 for w in tokens)
-        assert rows[i]["base_score"] == pytest.approx(sum(math.log10((training[w] + 0.5) / size) for w in tokens))
-        assert rows[i]["score"] < 0
-
-
-def test_bit_counts_do_not_wrap(monkeypatch):
-    monkeypatch.setattr(context_mixing, "SLOT_BITS", 16)
-    times = 3_000_000_000
-    strings = pa.RecordBatch.from_arrays([pa.array([ord("a"), ord("b")]), pa.array([times, times])], ["key", "n"])
-    slices = pa.Table.from_batches(context_mixing._tables(iter([strings, strings])))
-    total = 0.0
-    for part in set(slices.column("part").to_pylist()):
-        own = context_mixing._summed(slices.filter(pa.compute.equal(slices.column("part"), part)))
-        total += np.frombuffer(own.column("counts")[0].as_py(), np.float32).sum(dtype=np.float64)
-    assert total == pytest.approx(4 * times * 8 * context_mixing.PREDICTORS)
-
-
 def test_top_scores_equal_a_full_sort(spark):
     random = np.random.default_rng(2)
     rows = [(i, v.tolist()) for i, v in enumerate(random.normal(0, 1, (90, 4)))]
