@@ -114,7 +114,7 @@ def _counter(markers: tuple[np.ndarray, np.ndarray] | None) -> Callable[[Iterato
         for batch in batches:
             data, offsets = text_buffers(batch.column(0))
             training = batch.column(1).to_numpy(zero_copy_only=False)
-            for first, last in row_blocks(offsets, 4 * BLOCK_BYTES):
+            for first, last in row_blocks(offsets, BLOCK_BYTES):
                 at = offsets[first : last + 1]
                 text, rows, known = data[at[0] : at[-1]], at - at[0], training[first:last]
                 found = find_words(text, rows)
@@ -177,14 +177,14 @@ class Level(NamedTuple):
     """Distinct beginnings of units, all of one length.
 
     ``rows`` are the units that have one, ``node`` says which. For each beginning: its last byte,
-    its class and the three bytes before that, its count here, the context it extends, and how often that
+    ``short`` (its class, the three bytes before it and itself), its count here, the context it extends, and how often that
     context was followed by the same first 0 to 8 bits anywhere.
     """
 
     rows: np.ndarray
     node: np.ndarray
     byte: np.ndarray
-    tail: np.ndarray
+    short: np.ndarray
     n: np.ndarray
     context: np.ndarray
     same: np.ndarray
@@ -235,12 +235,12 @@ class Range:
             tail = kind[at]
             for back in range(1, ORDERS):
                 tail = tail | wide[at, depth + ORDERS - 1 - back] << np.uint64(8 * (back - 1))
-            yield Level(rows, node, byte, tail, n, context, same)
+            yield Level(rows, node, byte, tail << np.uint64(8) | byte.astype(np.uint64), n, context, same)
 
 
-def slots_of(tail: np.ndarray, byte: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each bit of the bytes: its place, its value, and its slot in each hashed table."""
-    kind = np.uint64(0xFF << 24)
+def slots_of(short: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each bit of the bytes after short contexts: its place, its value, and its slot in each hashed table."""
+    tail, byte, kind = short >> np.uint64(8), (short & np.uint64(0xFF)).astype(np.int64), np.uint64(0xFF << 24)
     names = [mixed((tail & (kind | np.uint64((1 << 8 * order) - 1))) + np.uint64(order << 56)) for order in range(ORDERS)]
     for place in range(8):
         step = mixed((byte >> (8 - place) | 1 << place).astype(np.uint64))
@@ -252,18 +252,23 @@ def _summary(table: pa.Table) -> pa.Table:
     """Of a range: counts after the beginnings of its first and last unit, and bits by hashed slot."""
     units = Range(table.column("unit"), table.column("n").to_numpy())
     names, items, edge_counts = [], [], []
-    seen = np.zeros((2, ORDERS << SLOT_BITS), np.int64)
+    short, short_counts = [], []
     for depth, level in enumerate(units.levels({}), 1):
         for name, row in units.edges(depth).items():
             here = level.context == level.context[level.node[np.searchsorted(level.rows, row)]]
             names += [name] * int(here.sum())
             items.append(level.byte[here])
             edge_counts.append(level.n[here])
-        for _, bit, slots in slots_of(level.tail, level.byte):
-            for value in (0, 1):
-                some = bit == value
-                for order in range(ORDERS):
-                    np.add.at(seen[value], slots[order, some] + (order << SLOT_BITS), level.n[some])
+        short.append(level.short)
+        short_counts.append(level.n)
+    distinct, place = np.unique(np.concatenate(short), return_inverse=True)
+    counts = np.bincount(place, np.concatenate(short_counts), len(distinct)).astype(np.int64)
+    seen = np.zeros((2, ORDERS << SLOT_BITS), np.int64)
+    for _, bit, slots in slots_of(distinct):
+        for value in (0, 1):
+            some = bit == value
+            for order in range(ORDERS):
+                np.add.at(seen[value], slots[order, some] + (order << SLOT_BITS), counts[some])
     slot = np.flatnonzero(seen.any(axis=0))
     zeros, ones = np.concatenate([*edge_counts, seen[0, slot]]), np.concatenate([np.zeros(len(names), np.int64), seen[1, slot]])
     return pa.table({
@@ -285,19 +290,31 @@ def stretched(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log(ones.astype(np.float32) + UNSEEN) - np.log(zeros.astype(np.float32) + UNSEEN)
 
 
-def predictions(level: Level, chosen: slice | np.ndarray, seen: np.ndarray, left_out: int) -> Iterator[tuple]:
-    """For each bit of the chosen beginnings: place, value, gate, and log-odds by predictor.
+def predictions(level: Level, seen: np.ndarray, left_out: int, chunk: int, only: np.ndarray | None = None) -> Iterator[tuple]:
+    """Chunks of a level's beginnings, or of some, with for each bit: place, value, gate, and log-odds by predictor.
 
     ``left_out`` is 1 to predict a training byte as if this one occurrence had not been counted.
     """
-    same = level.same[:, chosen]
-    for place, bit, slots in slots_of(level.tail[chosen], level.byte[chosen]):
-        alike, other = same[place + 1] - left_out, same[place] - same[place + 1]
-        counts = [seen[value].reshape(ORDERS, -1)[np.arange(ORDERS)[:, None], slots] for value in (0, 1)]
-        zeros = np.vstack([counts[0] - left_out * (1 - bit), np.where(bit, other, alike)])
-        ones = np.vstack([counts[1] - left_out * bit, np.where(bit, alike, other)])
-        times = np.log2(alike + other + 1).astype(np.int64)
-        yield place, bit, place * LEVELS + np.minimum(times, LEVELS - 1), stretched(zeros, ones)
+    distinct, which = np.unique(level.short, return_inverse=True)
+    orders = np.arange(ORDERS)[:, None]
+    hashed = [[seen[value].reshape(ORDERS, -1)[orders, slots] for value in (0, 1)] for _, _, slots in slots_of(distinct)]
+
+    def bits(chosen: np.ndarray) -> Iterator[tuple]:
+        same, byte, short = level.same[:, chosen], level.byte[chosen], which[chosen]
+        for place in range(8):
+            bit = byte >> (7 - place) & 1
+            alike, other = same[place + 1] - left_out, same[place] - same[place + 1]
+            own = np.where(bit, other, alike), np.where(bit, alike, other)
+            off = np.float32(left_out) * (1 - bit).astype(np.float32), np.float32(left_out) * bit.astype(np.float32)
+            zeros, ones = (
+                np.vstack([hashed[place][value][:, short] - off[value], own[value].astype(np.float32)]) for value in (0, 1)
+            )
+            times = np.log2((alike + other + 1).astype(np.float32)).astype(np.int64)
+            yield place, bit, place * LEVELS + np.minimum(times, LEVELS - 1), stretched(zeros, ones)
+
+    wanted = np.arange(len(level.n)) if only is None else only
+    for at in range(0, len(wanted), chunk):
+        yield wanted[at : at + chunk], bits(wanted[at : at + chunk])
 
 
 def _mixed_odds(inputs: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -320,10 +337,9 @@ def _learner(sent: Broadcast) -> Callable[[pa.Table, pa.Table], pa.Table]:
         refined, met = np.zeros((8, STEPS, 2)), np.zeros(len(weights))
         for level in Range(table.column("unit"), table.column("n").to_numpy()).levels(_totals(edges)):
             known = np.random.default_rng(0).permutation(np.flatnonzero(level.n))
-            for at in range(0, len(known), 1 << 14):
-                chosen = known[at : at + (1 << 14)]
+            for chosen, steps in predictions(level, sent.value, 1, 1 << 14, known):
                 counts = level.n[chosen].astype(np.float64)
-                for place, bit, gate, inputs in predictions(level, chosen, sent.value, 1):
+                for place, bit, gate, inputs in steps:
                     total = _mixed_odds(inputs, weights[gate])
                     chance = 1 / (1 + np.exp(-total))
                     for own in np.unique(gate):
@@ -345,9 +361,8 @@ def unit_bits(units: Range, totals: dict[bytes, np.ndarray], seen: np.ndarray, w
     cost = np.zeros(len(units.n))
     for level in units.levels(totals):
         bits = np.zeros(len(level.n))
-        for at in range(0, len(bits), 1 << 16):
-            chosen = slice(at, at + (1 << 16))
-            for place, bit, gate, inputs in predictions(level, chosen, seen, 0):
+        for chosen, steps in predictions(level, seen, 0, 1 << 15):
+            for place, bit, gate, inputs in steps:
                 total = _mixed_odds(inputs, weights[gate])
                 chance = (1 / (1 + np.exp(-total)) + chances[place, _step_of(total)]) / 2
                 bits[chosen] -= np.log2(np.where(bit > 0, chance, 1 - chance))
