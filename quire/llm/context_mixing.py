@@ -325,15 +325,24 @@ def _step_of(total: np.ndarray) -> np.ndarray:
     return np.rint((total + 16) * ((STEPS - 1) / 32)).astype(np.int64)
 
 
+def _starting_weights() -> np.ndarray:
+    """The unit so far decides where it was seen before; elsewhere all predictors count alike."""
+    weights = np.full((8, LEVELS, PREDICTORS), 1 / PREDICTORS)
+    weights[:, 1:] = np.eye(PREDICTORS)[-1]
+    return weights.reshape(-1, PREDICTORS)
+
+
 def _learner(sent: Broadcast) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Learns weights online from a range, block after block, and counts what came true.
 
     Each step is scaled by the curvature met so far, since the predictors agree much of the time.
+    The curvature of a bit counts as its error at least. So one frequent unit that was predicted
+    wrong with confidence moves its log-odds by no more than 1, and cannot throw the weights off.
     """
 
     def learn(table: pa.Table, edges: pa.Table) -> pa.Table:
-        weights = np.full((8 * LEVELS, PREDICTORS), 1 / PREDICTORS)
-        curves = np.tile(50.0 * np.eye(PREDICTORS), (len(weights), 1, 1))
+        weights = _starting_weights()
+        curves = np.tile(500.0 * np.eye(PREDICTORS), (len(weights), 1, 1))
         refined, met = np.zeros((8, STEPS, 2)), np.zeros(len(weights))
         for level in Range(table.column("unit"), table.column("n").to_numpy()).levels(_totals(edges)):
             known = np.random.default_rng(0).permutation(np.flatnonzero(level.n))
@@ -345,8 +354,9 @@ def _learner(sent: Broadcast) -> Callable[[pa.Table, pa.Table], pa.Table]:
                     for own in np.unique(gate):
                         here = gate == own
                         odds, times, even = inputs[:, here].astype(np.float64), counts[here], chance[here]
-                        curves[own] += (odds * np.maximum(even * (1 - even), 1e-3) * times) @ odds.T
-                        weights[own] += np.linalg.solve(curves[own], odds @ ((bit[here] - even) * times))
+                        error = bit[here] - even
+                        curves[own] += (odds * np.maximum(even * (1 - even), np.abs(error)) * times) @ odds.T
+                        weights[own] += np.linalg.solve(curves[own], odds @ (error * times))
                         met[own] += times.sum()
                     np.add.at(refined, (place, _step_of(total), bit), counts)
         shares = np.r_[np.repeat(met, PREDICTORS), np.ones(refined.size)]
@@ -402,7 +412,7 @@ def priced_units(units: DataFrame) -> DataFrame:
     both = ranged.groupBy("part").cogroup(own_edges.groupBy("part"))
     learned = both.applyInArrow(_learner(sent), "item long, value double, share double").groupBy("item")
     values = np.zeros(_WEIGHTS + 16 * STEPS)
-    values[:_WEIGHTS] = 1 / PREDICTORS
+    values[:_WEIGHTS] = _starting_weights().ravel()
     for item, value, share in learned.agg(F.sum("value"), F.sum("share")).collect():
         if item >= _WEIGHTS:
             values[item] = value

@@ -66,6 +66,18 @@ def test_chances_of_all_continuations_add_up_to_one():
     assert np.exp2(-cm.unit_bits(units, {}, seen, weights, chances)).sum() == pytest.approx(1)
 
 
+def test_frequent_units_that_surprise_do_not_throw_the_weights_off(spark):
+    """Made-up units of large counts, and tables that are sure of their next bits and often wrong."""
+    random = np.random.default_rng(3)
+    names = sorted({b"\x01" + bytes(random.choice(list(b"adinorst"), 3).tolist()) + b" " for _ in range(300)})
+    table = pa.table({"unit": pa.array(names, pa.binary()), "n": pa.array(random.choice([1, 100_000], len(names)))})
+    ones = random.integers(0, 2, cm.ORDERS << cm.SLOT_BITS) * np.float32(1e6)
+    sent = spark.sparkContext.broadcast(np.stack([np.float32(1e6) - ones, ones]) + 1)
+    learned = cm._learner(sent)(table, pa.table({c: [] for c in ("context", "item", "n")}))
+    value, share = (learned.column(c).to_numpy()[: cm._WEIGHTS] for c in ("value", "share"))
+    assert np.abs(value[share > 0] / share[share > 0]).max() < 3
+
+
 def test_units_hold_every_byte_once_and_none_begins_another(texts):
     data, offsets = text_buffers(pa.array(texts, pa.string()))
     units = cm.find_units(data, offsets, find_words(data, offsets), NO_MARKERS)
