@@ -1,4 +1,5 @@
 import itertools
+import random
 
 from pyspark.sql import functions as F
 
@@ -46,6 +47,36 @@ def test_token_candidates_equal_brute_force(spark):
     assert got == _brute(entries, catalogue)
 
 
+def test_similar_sets_meet_once_whatever_their_size(spark):
+    """Made-up titles of 1 to 30 words out of few, each with copies that lack or gain some words."""
+    draw = random.Random(4)
+    words = [f"w{i}" for i in range(40)]
+    titles = [draw.sample(words, n) for n in range(1, 31) for _ in range(3)]
+    near = [draw.sample(t, max(1, len(t) - draw.randint(0, 3))) + draw.sample(words, draw.randint(0, 3)) for t in titles for _ in range(3)]
+    entries = spark.createDataFrame([("r", i, "x", "x", "w", " ".join(t)) for i, t in enumerate(titles)], _sides(spark)[0].schema)
+    catalogue = spark.createDataFrame([("w", f"{i:03}", " ".join(t)) for i, t in enumerate(near)], "window string, catalogue_id string, clean_title string")
+    for t in (0.6, 0.8, 1.0):
+        rows = m.token_candidates(entries, catalogue, t).collect()
+        expected = _brute(entries, catalogue, t)
+        assert len(rows) == len(expected)
+        assert {(r.file_name, r.position, r.window, r.catalogue_id): r.jaccard for r in rows} == expected
+    best = {tuple(r) for r in m.best_token_matches(entries, catalogue).collect()}
+    assert best == {tuple(r) for r in m.best_matches(m.token_candidates(entries, catalogue)).collect()}
+
+
+def test_components_of_titles_equal_those_of_records(spark):
+    """Also where an id occurs twice and an entry lies in two windows."""
+    entries, catalogue = _sides(spark)
+    entries = entries.unionByName(entries.where("position = 9").withColumn("window", F.lit("w2")))
+    catalogue = catalogue.unionByName(catalogue.where("catalogue_id = 'NLS:4'").withColumn("clean_title", F.lit("z")))
+    name = F.concat_ws("|", F.lit("R"), "file_name", "position"), F.concat_ws("|", F.lit("C"), "window", "catalogue_id")
+    records = m.token_candidates(entries, catalogue).select(name[0].alias("src"), name[1].alias("dst"))
+    members, edges = m.title_links(entries, catalogue, m.similar_sets(entries, catalogue))
+    found = members.join(connected_components(spark, edges), "node").select("name", "component")
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, connected_components(spark, records).collect()))
+    assert edges.count() < records.count()
+
+
 def test_minhash_has_no_false_or_repeated_pairs(spark):
     entries, catalogue = _sides(spark)
     rows = m.minhash_candidates(entries, catalogue).collect()
