@@ -91,6 +91,15 @@ def test_minhash_has_no_false_or_repeated_pairs(spark):
     assert m.minhash_recall(0.8, 20, 4) > 0.999
 
 
+def test_more_hash_functions_make_no_longer_plan(spark):
+    """Spark compiles expressions only up to a size; above it they run many times slower."""
+    def hashes(bands):
+        plan = m.minhash_candidates(*_sides(spark), bands=bands)._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("xxhash64(")
+
+    assert hashes(20) == hashes(2)
+
+
 def test_exact_and_unmatched(spark):
     entries, catalogue = _sides(spark)
     exact = m.exact_candidates(entries, catalogue)
