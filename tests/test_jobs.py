@@ -55,6 +55,23 @@ def test_stage_audit_counts(spark, small):
         assert stages[f"filtered_{w}"] == counts[w]
 
 
+def test_stage_tables_read_each_line_once(spark, small, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def passed(line):
+        seen.add(1)
+        return line
+
+    lines = tables.catalogue_lines(spark, small)
+    counted = lines.withColumn("line", F.udf(passed, "string").asNondeterministic()("line"))
+    cat_plan.write_stage_tables(spark, counted, tables.register_windows(spark, small), scratch)
+    assert seen.value == lines.count()
+    stored = spark.read.parquet(os.path.join(scratch, "compiled"))
+    expected = cq.compiled_catalogue(spark, small)
+    assert stored.columns == expected.columns
+    assert collections.Counter(map(tuple, stored.collect())) == collections.Counter(map(tuple, expected.collect()))
+
+
 def test_register_counts_sum_and_total(spark, small):
     counts = cq.register_counts(spark, small).collect()
     assigned = cq.assign_registers(spark, small).groupBy("register").count().collect()
