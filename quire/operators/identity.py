@@ -6,7 +6,7 @@ lines. A matched record keeps its position; all others get the next ones that th
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators.ordering import position_within
@@ -16,9 +16,19 @@ from quire.operators.windows import broadcast_if_small
 RECORD = ["file_name", "line_digest", "copy"]
 
 
+def line_digest(line: str) -> Column:
+    """What a line is known by: half of its SHA-256, as 16 bytes."""
+    return short_digest(F.sha2(line, 256))
+
+
+def short_digest(digest: Column | str) -> Column:
+    """The line digest from a whole SHA-256 in hexadecimal digits."""
+    return F.unhex(F.substring(digest, 1, 32))
+
+
 def number_copies(records: DataFrame) -> DataFrame:
     """Replace ``line`` by ``line_digest`` and ``copy``, the record's place among equal lines of its delivery."""
-    keyed = records.withColumn("line_digest", F.sha2("line", 256)).drop("line")
+    keyed = records.withColumn("line_digest", line_digest("line")).drop("line")
     return position_within(keyed, ["file_name", "delivery", "line_digest"], ["line_no"], "copy")
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quire.functions import titles
 from quire.operators import identity
@@ -22,7 +23,7 @@ from quire.session import work_folder
 from quire.sources import catalogue as cat
 from quire.sources import tables
 
-POSITION_COLUMNS = "file_name string, delivery int, line_digest string, copy long, position long"
+POSITION_COLUMNS = "file_name string, delivery int, line_digest binary, copy long, position long"
 FILE_COLUMNS = "file_name string, delivered_at timestamp, delivery int, highest long"
 COMPILED_COLUMNS = ["file_name", "line_no", "delivered_at", "id", *COMPILED_FIELDS]
 
@@ -44,6 +45,9 @@ def compile_deliveries(spark: SparkSession, deliveries: DataFrame, out_folder: s
     ids and positions this one goes on from; deliveries no newer than what it has seen change
     nothing. Files of that run without a new delivery keep their state, but as their lines
     are not given here, only files delivered now are compiled.
+
+    Positions are found from digests of the lines alone. The lines themselves are parsed when a
+    result is read, and only those of the deliveries that it holds.
     """
     known, known_files = _state(spark, earlier)
     order = Window.partitionBy("file_name").orderBy(F.asc_nulls_first("delivered_at"))
@@ -58,24 +62,23 @@ def compile_deliveries(spark: SparkSession, deliveries: DataFrame, out_folder: s
     times = win.broadcast_if_small(schedule.withColumn("_time", _sortable("delivered_at")).drop("delivered_at"))
     classified = cat.classify_lines(told.join(times, ["file_name", "_time"]).drop("_time"))
     malformed = classified.where(F.col("status") == cat.MALFORMED).select("file_name", "delivered_at", "line_no", "line")
-    kept = ["delivered_at", "delivery", "turn", "line"]
-    parsed = rec.year_span(rec.untag_fields(cat.tagged_records(classified, keep=kept)))
-    keyed = identity.number_copies(parsed.withColumn("clean_title", titles.clean_title("title")))
+    digests = identity.number_copies(
+        classified.where(F.col("status") == cat.RECORD).select("file_name", "delivery", "turn", "line_no", "line")
+    )
     _, records = plan.run_concurrently(
-        lambda: _store(malformed, f"{out_folder}/quarantine"), lambda: _store(keyed, f"{out_folder}/records")
+        lambda: _store(malformed, f"{out_folder}/quarantine"), lambda: _store(digests, f"{out_folder}/records")
     )
 
     # Each turn takes one delivery of every file that has so many; files do not wait for each other.
-    narrow = records.select("file_name", "delivery", "turn", "line_no", "line_digest", "copy")
     turns = schedule.agg(F.max("turn")).first()[0] or 0
-    before, highest, done = known, known_files.select("file_name", "highest"), [known.withColumn("turn", F.lit(0))]
+    before, highest, done = known, known_files.select("file_name", "highest"), []
     for turn in range(1, turns + 1):
-        placed = identity.carry_positions(narrow.where(F.col("turn") == turn), before, highest)
-        before = _store(placed.select(*known.columns, "turn"), f"{out_folder}/turn-{turn}")
+        placed = identity.carry_positions(records.where(F.col("turn") == turn), before, highest)
+        before = _store(placed.select(*known.columns, "turn", "line_no"), f"{out_folder}/turn-{turn}")
         used = highest.unionByName(before.select("file_name", F.col("position").alias("highest")))
         highest = _store(used.groupBy("file_name").agg(F.max("highest").alias("highest")), f"{out_folder}/highest-{turn}")
         done.append(before)
-    positions = rec.union_catalogue_parts(done)
+    positions = rec.union_catalogue_parts([known, *[turn.select(known.columns) for turn in done]])
 
     newest = schedule.groupBy("file_name").agg(F.max("turn").alias("turn"), F.max_by("delivery", "turn").alias("delivery"),
                                                F.max_by("delivered_at", "turn").alias("delivered_at"))
@@ -85,15 +88,28 @@ def compile_deliveries(spark: SparkSession, deliveries: DataFrame, out_folder: s
            f"{out_folder}/positions")
     _store(files.join(highest, "file_name", "left").select(known_files.columns), f"{out_folder}/files")
 
-    def compiled(turn: DataFrame) -> DataFrame:
-        wanted = records.join(win.broadcast_if_small(turn), ["file_name", "turn"], "left_semi")
-        ids = positions.select(*identity.RECORD, "delivery", "position")
-        placed = wanted.join(ids, [*identity.RECORD, "delivery"])
-        record_id = F.concat(rec.id_prefix("file_name"), F.lit(":"), F.col("position").cast("string"))
-        return placed.withColumn("id", record_id).select(*COMPILED_COLUMNS)
+    def placed_in(turns: DataFrame) -> DataFrame:
+        # Without a new delivery there is no turn, and no record either.
+        every = rec.union_catalogue_parts(done) if done else records.withColumn("position", F.lit(0))
+        return every.join(win.broadcast_if_small(turns), ["file_name", "turn"], "left_semi")
+
+    def compiled(turns: DataFrame, placed: DataFrame) -> DataFrame:
+        wanted = classified.join(win.broadcast_if_small(turns), ["file_name", "turn"], "left_semi")
+        parsed = rec.year_span(rec.untag_fields(cat.tagged_records(wanted, keep=["delivered_at", "delivery", "line"])))
+        keyed = parsed.withColumn("clean_title", titles.clean_title("title")).withColumn("line_digest", identity.line_digest("line"))
+        return _with_ids(keyed.drop("line"), placed).select(*COMPILED_COLUMNS)
+
+    first, latest = schedule.where("turn = 1").select("file_name", "turn"), newest.select("file_name", "turn")
+    return RedeliveryResult(compiled(first, placed_in(first)), compiled(latest, placed_in(latest)), out_folder)
+
 
-    first = schedule.where("turn = 1").select("file_name", "turn")
-    return RedeliveryResult(compiled(first), compiled(newest.select("file_name", "turn")), out_folder)
+def _with_ids(records: DataFrame, placed: DataFrame) -> DataFrame:
+    """Add ``id`` to the records that ``placed`` has a position for; equal rows take one each."""
+    row = ["file_name", "delivery", "line_no", "line_digest"]
+    positions = placed.groupBy(*row).agg(F.sort_array(F.collect_list("position")).alias("_positions"))
+    nth = F.row_number().over(Window.partitionBy(*row).orderBy("line_no"))
+    found = records.join(positions, row).withColumn("_position", F.get("_positions", nth - 1)).where("_position is not null")
+    return found.withColumn("id", F.concat(rec.id_prefix("file_name"), F.lit(":"), F.col("_position").cast("string")))
 
 
 def export_changes(result: RedeliveryResult, windows: DataFrame, out_folder: str) -> DataFrame:
@@ -123,8 +139,12 @@ def export_changes(result: RedeliveryResult, windows: DataFrame, out_folder: str
 
 def _state(spark: SparkSession, folder: str | None) -> tuple[DataFrame, DataFrame]:
     if folder is None:
-        return spark.createDataFrame([], POSITION_COLUMNS), spark.createDataFrame([], FILE_COLUMNS)
-    return spark.read.parquet(f"{folder}/positions"), spark.read.parquet(f"{folder}/files")
+        # Spark leaves joins with nothing out where it can tell that there is nothing.
+        return spark.createDataFrame([], POSITION_COLUMNS).limit(0), spark.createDataFrame([], FILE_COLUMNS).limit(0)
+    known = spark.read.parquet(f"{folder}/positions")
+    if known.schema["line_digest"].dataType == StringType():  # stored when digests were kept whole, as text
+        known = known.withColumn("line_digest", identity.short_digest("line_digest"))
+    return known, spark.read.parquet(f"{folder}/files")
 
 
 def _sortable(time: str) -> Column:

@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import hashlib
 import os
 
 from pyspark.sql import functions as F
@@ -95,6 +96,25 @@ def test_a_later_run_goes_on_from_the_stored_ids(spark, scratch):
     assert spark.read.parquet(f"{folders[3]}/positions").count() == 6
 
 
+def test_ids_are_found_without_the_text_of_the_lines(spark, scratch):
+    """What is stored and compared for every delivery stays small; equal rows still get an id each."""
+    given = lines(spark, {("a_01.txt", 0): ["x", "y"], ("a_01.txt", 2): ["y", "w"]})
+    result = red.compile_deliveries(spark, given.unionByName(given), scratch)
+    assert set(spark.read.parquet(f"{scratch}/records").columns) == {"file_name", "delivery", "turn", "line_no", "line_digest", "copy"}
+    assert ids(result.first) == [("a_01.txt", 0, "01:0"), ("a_01.txt", 0, "01:1"), ("a_01.txt", 3, "01:2"), ("a_01.txt", 3, "01:3")]
+    assert ids(result.latest) == [("a_01.txt", 0, "01:2"), ("a_01.txt", 0, "01:3"), ("a_01.txt", 3, "01:4"), ("a_01.txt", 3, "01:5")]
+
+
+def test_a_run_goes_on_from_digests_stored_as_text(spark, scratch):
+    folders = [os.path.join(scratch, name) for name in ("first", "text", "second")]
+    red.compile_deliveries(spark, lines(spark, {("a_01.txt", 0): ["x", "y"]}), folders[0])
+    spark.read.parquet(f"{folders[0]}/files").write.parquet(f"{folders[1]}/files")
+    stored = [("a_01.txt", 1, hashlib.sha256(t.encode()).hexdigest(), 0, i) for i, t in enumerate("xy")]
+    spark.createDataFrame(stored, "file_name string, delivery int, line_digest string, copy long, position long").write.parquet(f"{folders[1]}/positions")
+    second = red.compile_deliveries(spark, lines(spark, {("a_01.txt", 2): ["y", "z"]}), folders[2], earlier=folders[1])
+    assert ids(second.latest) == [("a_01.txt", 0, "01:1"), ("a_01.txt", 3, "01:2")]
+
+
 def test_before_less_removed_plus_added_is_after(spark, small, scratch):
     windows = tables.register_windows(spark, small)
     result = red.compile_deliveries(spark, red.all_deliveries(spark, small), scratch)
