@@ -34,6 +34,8 @@ class RedeliveryResult:
 
     first: DataFrame  # the compiled records of each file's first delivery in this run
     latest: DataFrame  # those of each file's latest delivery
+    removed: DataFrame  # those of ``first`` whose ids ``latest`` lacks
+    added: DataFrame  # those of ``latest`` whose ids ``first`` lacks
     folder: str  # holds what the next run starts from
 
 
@@ -100,7 +102,18 @@ def compile_deliveries(spark: SparkSession, deliveries: DataFrame, out_folder: s
         return _with_ids(keyed.drop("line"), placed).select(*COMPILED_COLUMNS)
 
     first, latest = schedule.where("turn = 1").select("file_name", "turn"), newest.select("file_name", "turn")
-    return RedeliveryResult(compiled(first, placed_in(first)), compiled(latest, placed_in(latest)), out_folder)
+    # Only files delivered more than once can have lost or gained records.
+    again = newest.where("turn > 1").select("file_name")
+    first_again, latest_again = (turns.join(again, "file_name", "left_semi") for turns in (first, latest))
+
+    def only_in(one: DataFrame, other: DataFrame) -> DataFrame:
+        gone = placed_in(one).join(placed_in(other).select("file_name", "position"), ["file_name", "position"], "left_anti")
+        return compiled(one, gone)
+
+    return RedeliveryResult(
+        compiled(first, placed_in(first)), compiled(latest, placed_in(latest)),
+        only_in(first_again, latest_again), only_in(latest_again, first_again), out_folder,
+    )
 
 
 def _with_ids(records: DataFrame, placed: DataFrame) -> DataFrame:
@@ -125,13 +138,12 @@ def export_changes(result: RedeliveryResult, windows: DataFrame, out_folder: str
     repeated = _store(rec.duplicate_ids(slices, ["register", "state"]), f"{out_folder}/repeated_ids")
     left_out = repeated.select("register").distinct()
 
-    def only_in(one: DataFrame, other: DataFrame) -> DataFrame:
-        records = one.join(other.select("file_name", "id"), ["file_name", "id"], "left_anti")
+    def exported(records: DataFrame) -> DataFrame:
         rows = plan.floored_slices(win.assign_registers(records, windows), windows)
         return plan.format_export_rows(rows.join(left_out, "register", "left_anti"), windows)
 
-    removed = _store(only_in(result.first, result.latest), f"{out_folder}/removed")
-    added = _store(only_in(result.latest, result.first), f"{out_folder}/added")
+    removed = _store(exported(result.removed), f"{out_folder}/removed")
+    added = _store(exported(result.added), f"{out_folder}/added")
     # Two files may share an id prefix, so that a row leaves with one of them and comes with the other.
     changes = {"removed": removed.exceptAll(added), "added": added.exceptAll(removed)}
     return rec.union_catalogue_parts([rows.select(F.lit(name).alias("change"), *CATALOGUE_EXPORT_COLUMNS) for name, rows in changes.items()])

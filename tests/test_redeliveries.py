@@ -115,6 +115,13 @@ def test_a_run_goes_on_from_digests_stored_as_text(spark, scratch):
     assert ids(second.latest) == [("a_01.txt", 0, "01:1"), ("a_01.txt", 3, "01:2")]
 
 
+def test_only_records_with_other_ids_are_compared(spark, scratch):
+    given = lines(spark, {("a_01.txt", 0): ["x", "y"], ("a_01.txt", 2): ["y", "w"], ("b_02.txt", 0): ["q"]})
+    result = red.compile_deliveries(spark, given, scratch)
+    assert ids(result.removed) == [("a_01.txt", 0, "01:0")]
+    assert ids(result.added) == [("a_01.txt", 3, "01:2")]
+
+
 def test_before_less_removed_plus_added_is_after(spark, small, scratch):
     windows = tables.register_windows(spark, small)
     result = red.compile_deliveries(spark, red.all_deliveries(spark, small), scratch)
